@@ -7,6 +7,7 @@ shared storage, so a lost executor never loses materialised state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder on shared storage"
+            )
+        # Single-machine sessions only: the local disk is the shared storage.
+        configured = tempfile.mkdtemp(prefix="tastemap-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
