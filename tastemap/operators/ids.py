@@ -26,11 +26,14 @@ from tastemap.session import materialize
 INT_MAX = 2**31 - 1
 
 
-def dense_index(df: DataFrame, order_cols: list[str], out_col: str) -> DataFrame:
+def dense_index(
+    df: DataFrame, order_cols: list[str], out_col: str, as_int: bool = True
+) -> DataFrame:
     """Add ``out_col`` numbering the rows 0..n-1 in ``order_cols`` order.
 
-    ``order_cols`` must identify rows uniquely. The numbering is an int (as
-    MLlib ALS requires); more than 2^31 - 1 keys raise an error.
+    ``order_cols`` must identify rows uniquely. With ``as_int`` the numbering
+    is an int (as MLlib ALS requires) and more than 2^31 - 1 keys raise an
+    error; otherwise it is a long.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = materialize(
@@ -46,9 +49,11 @@ def dense_index(df: DataFrame, order_cols: list[str], out_col: str) -> DataFrame
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     position = F.col("_offset") + F.col("_local")
-    checked = F.when(position <= INT_MAX, position.cast("int")).otherwise(
-        F.raise_error(F.lit(f"{out_col}: more than {INT_MAX} keys"))
-    )
+    checked = position
+    if as_int:
+        checked = F.when(position <= INT_MAX, position.cast("int")).otherwise(
+            F.raise_error(F.lit(f"{out_col}: more than {INT_MAX} keys"))
+        )
     return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(out_col, checked)
@@ -56,6 +61,24 @@ def dense_index(df: DataFrame, order_cols: list[str], out_col: str) -> DataFrame
     )
 
 
+def position_in_group(df: DataFrame, group_col: str, order_col: str, out_col: str) -> DataFrame:
+    """1-based position of each row within its group, in ``order_col`` order.
+
+    A ranking window would put a whole group in one task; a group holding a
+    large share of all rows would then stall the job. Instead rows are
+    numbered globally in (group, order) order -- the range partitioner splits a
+    large group across many partitions -- and each group's first number
+    (a partially aggregated minimum) is subtracted.
+    """
+    numbered = dense_index(df, [group_col, order_col], "_g", as_int=False)
+    firsts = numbered.groupBy(group_col).agg(F.min("_g").alias("_g0"))
+    return (
+        numbered.join(firsts, group_col)
+        .withColumn(out_col, F.col("_g") - F.col("_g0") + 1)
+        .drop("_g", "_g0")
+    )
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct non-null values of ``key``."""
     return df.select(key).filter(F.col(key).isNotNull()).distinct()

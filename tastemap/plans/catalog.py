@@ -16,7 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import cleaning, stats
+from pyspark.ml.recommendation import ALSModel
+
+from tastemap.operators import cleaning, collaborative, ids, stats
 from tastemap.session import scratch_path
 from tastemap.sources.tables import read_table
 
@@ -107,6 +109,37 @@ class ReviewCatalog:
     def stop_words(self) -> DataFrame:
         return self.table("stop_words")
 
+    def user_index(self) -> DataFrame:
+        return self.derived(
+            "user_first_seen_index",
+            lambda: ids.first_seen_index(self.prepared(), "userId", "user_idx"),
+        )
+
+    def product_index(self) -> DataFrame:
+        return self.derived(
+            "product_first_seen_index",
+            lambda: ids.first_seen_index(self.prepared(), "productId", "product_idx"),
+        )
+
+    def interactions(self) -> DataFrame:
+        return self.derived(
+            "interactions",
+            lambda: collaborative.interactions(
+                self.prepared(), self.user_index(), self.product_index()
+            ),
+        )
+
+    def als_model(self):
+        """The factor model: fitted once, saved, and loaded for every job."""
+
+        def build():
+            path = self.path("als_model")
+            model = collaborative.train_als(self.interactions())
+            model.write().overwrite().save(path)
+            return ALSModel.load(path)
+
+        return self.cached_object("als_model", build)
+
 
 def catalog_for(spark: SparkSession, source_dir: str) -> ReviewCatalog:
     """The catalog of ``source_dir`` for this Spark application (one per run)."""
