@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.recommendation import ALSModel
 
-from tastemap.operators import cleaning, collaborative, ids, stats
+from tastemap.operators import cleaning, collaborative, ids, similarity, stats
 from tastemap.session import scratch_path
 from tastemap.sources.tables import read_table
 
@@ -129,6 +129,24 @@ class ReviewCatalog:
             ),
         )
 
+    def title_terms(self) -> DataFrame:
+        return self.derived(
+            "title_terms", lambda: similarity.title_terms(self.product_stats(), self.stop_words())
+        )
+
+    def title_vocabulary(self) -> DataFrame:
+        return self.derived(
+            "title_vocabulary",
+            lambda: similarity.title_vocabulary(self.product_stats(), self.title_terms()),
+        )
+
+    def title_tfidf(self) -> DataFrame:
+        """Unit TF-IDF title vectors, fitted once and shared by similarity jobs."""
+        return self.derived(
+            "title_tfidf",
+            lambda: similarity.title_tfidf(self.title_terms(), self.title_vocabulary()),
+        )
+
     def als_model(self):
         """The factor model: fitted once, saved, and loaded for every job."""
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.operators import stats
+from pyspark.sql import functions as F
+
+from tastemap.operators import sketches, stats
 from tastemap.plans.catalog import catalog_for
 
 
@@ -42,3 +44,64 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.most_active_users(stats.user_activity(catalog_for(spark, source_dir).prepared()), 10)
+
+
+def approx_dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_dataset_summary(catalog_for(spark, source_dir).prepared())
+
+
+def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_most_active_users(catalog_for(spark, source_dir).prepared(), 10)
+
+
+def approx_price_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_price_density(catalog_for(spark, source_dir).prepared())
+
+
+REPORT_SECTIONS = (
+    "summary",
+    "rating_distribution",
+    "price_histogram",
+    "price_density",
+    "top_products",
+    "most_active_users",
+    "price_vs_rating",
+)
+
+
+def write_statistics_report(prepared: DataFrame, product_stats: DataFrame, folder: str) -> DataFrame:
+    """Write every section of the statistics page under ``folder``.
+
+    Returns one row per section: (section, rows, path). All sections read the
+    same written prepared table, so they describe the same data.
+    """
+    spark = prepared.sparkSession
+    activity = stats.user_activity(prepared)
+    sections = {
+        "summary": stats.dataset_summary(prepared),
+        "rating_distribution": stats.rating_distribution(prepared),
+        "price_histogram": stats.price_histogram(prepared),
+        "price_density": stats.price_density(prepared),
+        "top_products": stats.top_products(product_stats, 10),
+        "most_active_users": stats.most_active_users(activity, 10),
+        "price_vs_rating": stats.price_vs_rating(product_stats),
+    }
+    rows = []
+    for name in REPORT_SECTIONS:
+        path = f"{folder.rstrip('/')}/{name}"
+        sections[name].write.mode("overwrite").parquet(path)
+        rows.append((name, path))
+    index = spark.createDataFrame(rows, "section string, path string")
+    totals = None
+    for s, p in rows:
+        part = spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(s).alias("section"), "rows"
+        )
+        totals = part if totals is None else totals.unionByName(part)
+    return totals.join(index, "section")
+
+
+def review_statistics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statistics page as one job; returns the section index."""
+    cat = catalog_for(spark, source_dir)
+    return write_statistics_report(cat.prepared(), cat.product_stats(), cat.path("statistics_report"))
