@@ -26,6 +26,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.operators.cleaning import PREPARED_REVIEWS_SQL
 from tastemap.operators.ids import dense_index, position_in_group
 
 ALS_RANK = 50
@@ -207,3 +208,31 @@ def correlation_candidates(prepared: DataFrame, users: DataFrame, n: int) -> Dat
     scored = correlation_scores(prepared, users).withColumnRenamed("correlation", "score")
     zeros = zero_candidates(prepared, users, n).withColumn("score", F.lit(0.0))
     return scored.unionByName(zeros)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for indexes, interactions and user history.
+
+USER_FIRST_SEEN_INDEX_SQL = f"""
+SELECT userId, min(row_seq) AS first_row_seq,
+       CAST(row_number() OVER (ORDER BY min(row_seq)) - 1 AS INTEGER) AS user_idx
+FROM ({PREPARED_REVIEWS_SQL}) p GROUP BY userId
+"""
+
+PRODUCT_FIRST_SEEN_INDEX_SQL = f"""
+SELECT productId, min(row_seq) AS first_row_seq,
+       CAST(row_number() OVER (ORDER BY min(row_seq)) - 1 AS INTEGER) AS product_idx
+FROM ({PREPARED_REVIEWS_SQL}) p GROUP BY productId
+"""
+
+INTERACTIONS_SQL = f"""
+SELECT u.user_idx, i.product_idx, p.score / 5.0 AS confidence
+FROM ({PREPARED_REVIEWS_SQL}) p
+JOIN ({USER_FIRST_SEEN_INDEX_SQL}) u USING (userId)
+JOIN ({PRODUCT_FIRST_SEEN_INDEX_SQL}) i USING (productId)
+"""
+
+USER_HISTORY_SQL = f"""
+SELECT row_seq, userId, productId, title, price, score FROM ({PREPARED_REVIEWS_SQL}) p
+WHERE userId IN (SELECT userId FROM user_requests WHERE userId IS NOT NULL)
+"""

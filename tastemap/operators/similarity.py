@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.tokens import title_tokens
+from tastemap.functions.tokens import TOKEN_PATTERN, title_tokens
+from tastemap.operators.stats import PRODUCT_STATS_SQL
 
 
 def title_terms(stats: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -128,3 +129,40 @@ def pair_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.join(dots, ["queryProductId", "productId"], "left").select(
         "queryProductId", "productId", F.coalesce("cosine", F.lit(0.0)).alias("cosine")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the title vectors.
+
+TITLE_TERMS_SQL = f"""
+SELECT productId, term, count(*) AS tf
+FROM (SELECT productId, unnest(regexp_extract_all(lower(title), '{TOKEN_PATTERN}')) AS term
+      FROM ({PRODUCT_STATS_SQL}) s) t
+WHERE term NOT IN (SELECT word FROM stop_words)
+GROUP BY productId, term
+"""
+
+TITLE_VOCABULARY_SQL = f"""
+SELECT term, count(*) AS df,
+       ln((1 + (SELECT count(*) FROM ({PRODUCT_STATS_SQL}) s)) / (1 + count(*))) + 1 AS idf
+FROM ({TITLE_TERMS_SQL}) t GROUP BY term
+"""
+
+TITLE_TFIDF_SQL = f"""
+SELECT productId, term, tf * idf / sqrt(sum(tf * idf * tf * idf) OVER (PARTITION BY productId)) AS weight
+FROM ({TITLE_TERMS_SQL}) t JOIN ({TITLE_VOCABULARY_SQL}) v USING (term)
+"""
+
+TITLE_COSINE_SCORES_SQL = f"""
+WITH v AS ({TITLE_TFIDF_SQL}),
+q AS (SELECT DISTINCT productId FROM product_requests WHERE productId IS NOT NULL)
+SELECT a.productId AS queryProductId, b.productId, sum(a.weight * b.weight) AS cosine
+FROM v a JOIN v b ON a.term = b.term AND a.productId <> b.productId
+WHERE a.productId IN (SELECT productId FROM q)
+GROUP BY a.productId, b.productId
+"""
+
+LOOKUP_PRODUCTS_SQL = f"""
+SELECT * FROM ({PRODUCT_STATS_SQL}) s
+WHERE productId IN (SELECT productId FROM product_requests WHERE productId IS NOT NULL)
+"""
