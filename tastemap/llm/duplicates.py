@@ -25,30 +25,38 @@ from tastemap.session import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Texts at the threshold share none of so many sketches of two shingles
-#: each with probability (1 - 0.8 ** 2) ** 12, about 5 in a million.
-SKETCHES = 12
+#: Texts at the threshold share none of so many sketches of ``KEPT`` shingles
+#: each with probability (1 - 0.8 ** 4) ** 24, about 3 in a million; texts that
+#: share a fifth of their shingles meet with a probability of 4 %.
+SKETCHES = 24
+KEPT = 4
 
 
 def order_sketches(values: np.ndarray, limits: np.ndarray, sketches: int) -> np.ndarray:
-    """Per text, one hash for each function: its two smallest shingles in text order."""
+    """Per text, one hash for each function: its smallest shingles in text order."""
     sizes = np.diff(limits)
     some = np.flatnonzero(sizes)
     starts, sizes = limits[some], sizes[some]
     out = np.zeros((len(some), sketches), np.uint64)
-    top = np.uint64(2**64 - 1)
+    owner = np.repeat(np.arange(len(some)), sizes)
     for i in range(sketches):
         v = mix(values, i + 1)
-        picks = []
-        for _ in range(2):
-            least = np.minimum.reduceat(v, starts)
-            at = np.flatnonzero(v == np.repeat(least, sizes))
-            at = at[np.searchsorted(at, starts)]
-            picks.append((at, least))
-            v[at] = top
-        (p, x), (q, y) = picks
-        first, second = np.where(p <= q, x, y), np.where(p <= q, y, x)
-        out[:, i] = mix(first * np.uint64(3) + mix(second), 99 + i)
+        # Shingles above a bound that leaves each text enough of them can't be picked.
+        bound = np.where(sizes > 64, (24.0 / sizes * 2.0**64), 2.0**64 - 2048).astype(np.uint64)
+        low = np.flatnonzero(v <= bound[owner])
+        order = low[np.lexsort((v[low], owner[low]))]
+        counts = np.bincount(owner[low], minlength=len(some))
+        ends = np.cumsum(counts)
+        picks = np.full((len(some), KEPT), -1, np.int64)
+        for j in range(KEPT):
+            has = counts > j
+            picks[has, j] = order[(ends - counts)[has] + j]
+        picks.sort(axis=1)
+        sketch = np.full(len(some), i, np.uint64)
+        for j in range(KEPT):
+            value = np.where(picks[:, j] < 0, np.uint64(0), v[picks[:, j]])
+            sketch = mix(sketch * np.uint64(3) + value)
+        out[:, i] = sketch
     return out
 
 
@@ -139,7 +147,8 @@ def _text_id(text: Column) -> Column:
 def text_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(text_id, group): the group of every text that has a near duplicate.
 
-    In each bucket all texts are first compared with one of them. Those that
+    In each bucket all texts are first compared with the one that has the most
+    company over all buckets, as the original of edited copies does. Those that
     then stand outside the bucket's main group are compared with all others of
     another group, so a large group of copies costs one comparison a text and
     no link is lost.
@@ -149,9 +158,12 @@ def text_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     sketches = _sketch_texts(named).select(
         "text_id", "n", F.posexplode("keys").alias("i", "key")).distinct()
     members = materialize(sketches)
-    buckets = members.groupBy("i", "key").agg(
-        F.min("text_id").alias("lead"), F.max("text_id").alias("last")).filter("lead <> last")
-    members = materialize(members.join(buckets, ["i", "key"]))
+    sizes = members.groupBy("i", "key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = materialize(members.join(sizes, ["i", "key"]))
+    central = members.groupBy("text_id").agg(F.struct(F.sum("size"), "text_id").alias("rank"))
+    members = members.join(central, "text_id")
+    leads = members.groupBy("i", "key").agg(F.max("rank")["text_id"].alias("lead"))
+    members = materialize(members.join(leads, ["i", "key"]).drop("size", "rank"))
     involved = members.select("text_id").distinct()
     sequences = materialize(
         _sequences(named.join(involved, "text_id", "left_semi").groupBy("text_id")
