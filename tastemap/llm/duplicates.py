@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 #: share a fifth of their shingles meet with a probability of 4 %.
 SKETCHES = 24
 KEPT = 4
+#: Texts of a bucket that are compared at once.
+BLOCK = 512
 
 
 def order_sketches(values: np.ndarray, limits: np.ndarray, sketches: int) -> np.ndarray:
@@ -140,6 +142,54 @@ def _verified(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataF
     )
 
 
+def _shared(seqs: list[np.ndarray]) -> np.ndarray:
+    """Number of common shingles of each two sequences."""
+    owner = np.repeat(np.arange(len(seqs)), [len(x) for x in seqs])
+    _, column, counts = np.unique(np.concatenate(seqs), return_inverse=True, return_counts=True)
+    again = counts[column] > 1
+    owner, column = owner[again], (np.cumsum(counts > 1) - 1)[column[again]]
+    out = np.zeros((len(seqs), len(seqs)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        low, high = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((len(seqs), 4096), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        out += has @ has.T
+    return out
+
+
+def _links_across(rest: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
+    """Similar texts (a, b) of different groups in the same bucket.
+
+    ``rest`` has the bucket (i, key), its size, and each text's group. A bucket
+    is cut into blocks, and each two of them meet in a task of their own.
+    """
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        seqs = [np.frombuffer(x, np.uint32) for x in block["seq"]]
+        sizes, group = np.array([len(x) for x in seqs]), pd.factorize(block["group"])[0]
+        part, shared = block["part"].to_numpy(), _shared(seqs)
+        alike = shared * (1 + threshold) >= threshold * np.add.outer(sizes, sizes) - 0.01
+        alike &= group[:, None] < group[None, :]
+        if block["low"].iloc[0] != block["high"].iloc[0]:
+            alike &= part[:, None] != part[None, :]
+        ids = block["text_id"].to_numpy()
+        found = [(ids[x], ids[y]) for x, y in np.argwhere(alike)
+                 if aligned_similarity(seqs[x], seqs[y], threshold) >= threshold]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=object)
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    return (
+        rest.withColumn("part", F.pmod(F.xxhash64("text_id"), blocks)).withColumn("other", other)
+        .select("i", "key", "text_id", "group", "part",
+                F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .join(sequences, "text_id").groupBy("i", "key", "low", "high")
+        .applyInPandas(compare, "a string, b string").distinct()
+    )
+
+
 def _text_id(text: Column) -> Column:
     return F.md5(text.cast("binary"))
 
@@ -148,10 +198,10 @@ def text_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(text_id, group): the group of every text that has a near duplicate.
 
     In each bucket all texts are first compared with the one that has the most
-    company over all buckets, as the original of edited copies does. Those that
-    then stand outside the bucket's main group are compared with all others of
-    another group, so a large group of copies costs one comparison a text and
-    no link is lost.
+    company over all buckets, as the original of edited copies does. Where that
+    leaves several groups in a bucket, its texts are compared across groups in
+    blocks. A large group of copies thus costs one comparison a text, and no
+    link between candidates is lost.
     """
     named = docs.filter(F.col("text").isNotNull()).select(
         _text_id(F.col("text")).alias("text_id"), "text")
@@ -176,14 +226,10 @@ def text_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         members.join(groups, "text_id", "left")
         .select("i", "key", "lead", "text_id", "n", F.coalesce("group", "text_id").alias("group")))
     main = placed.filter("text_id = lead").select("i", "key", F.col("group").alias("main"))
-    outside = placed.join(main, ["i", "key"]).filter("`group` <> main").select(
-        "i", "key", F.col("text_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("g"))
-    more = (
-        outside.join(placed.filter("text_id <> lead"), ["i", "key"])
-        .filter((F.col("group") != F.col("g")) & (F.least("n", "m") >= threshold * F.greatest("n", "m")))
-        .select(F.least("text_id", "b").alias("a"), F.greatest("text_id", "b").alias("b")).distinct()
-    )
-    links = links.unionByName(_verified(more, sequences, threshold))
+    mixed = placed.join(main, ["i", "key"]).groupBy("i", "key").agg(
+        F.count(F.lit(1)).alias("size"), F.max(F.col("group") != F.col("main")).alias("mixed"))
+    rest = placed.join(mixed.filter("mixed"), ["i", "key"])
+    links = links.unionByName(_links_across(rest, sequences, threshold))
     return connected_components(links).toDF("text_id", "group")
 
 
