@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.running import running_total
-from tastemap.llm.tokens import Encoder, tokenizer_file
+from tastemap.llm.tokens import shared_encoder, tokenizer_file
 from tastemap.session import materialize
 
 ROUNDS = 150
@@ -43,7 +43,7 @@ def token_pieces(
     path, end = tokenizer_file(tokenizer), np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(path)
+        encoder = shared_encoder(path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):

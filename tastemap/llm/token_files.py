@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.shingles import mix
-from tastemap.llm.tokens import Encoder, tokenizer_file
+from tastemap.llm.tokens import shared_encoder, tokenizer_file
 from tastemap.session import materialize
 
 _MANIFEST = "shard int, path string, n_docs long, n_ids long"
@@ -128,7 +128,7 @@ def write_token_files(
         files, base = _storage(folder)
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex[:8]}"
-        encoder, keys, known, sizes = Encoder(path), [], [], []
+        encoder, keys, known, sizes = shared_encoder(path), [], [], []
         files.create_dir(base, recursive=True)
         with files.open_output_stream(f"{base}/{name}.ids") as out:
             for batch in batches:

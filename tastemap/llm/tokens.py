@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Entries that one worker remembers; words beyond it are encoded each time.
@@ -62,3 +63,9 @@ class Encoder:
             word = " " + word
             out.append(known(word) or encode(word))
         return b"".join(out)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder per Python worker, so that later tasks find known words."""
+    return Encoder(path)
