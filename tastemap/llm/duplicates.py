@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 SKETCHES = 24
 KEPT = 4
 #: Texts of a bucket that are compared at once.
-BLOCK = 512
+BLOCK = 1024
 
 
 def order_sketches(values: np.ndarray, limits: np.ndarray, sketches: int) -> np.ndarray:
