@@ -67,7 +67,7 @@ def test_encoder_equals_the_library():
 
 def test_packing_holds_every_piece_once(docs, none):
     rows = packing.pack_documents(docs).toPandas()
-    assert len(rows.groupby(["doc_id"], dropna=False)) == docs.select("doc_id").distinct().count()
+    assert rows["doc_id"].nunique(dropna=False) == docs.select("doc_id").distinct().count()
     assert rows["length"].sum() == sum(len(_ids(r.text)) for r in docs.collect())
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
         ends = sequence["length"].cumsum()
