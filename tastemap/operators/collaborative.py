@@ -46,6 +46,10 @@ def interactions(prepared: DataFrame, users: DataFrame, products: DataFrame) ->
     )
 
 
+#: Interactions that one block of users or products holds on average.
+ROWS_PER_BLOCK = 2_000_000
+
+
 def train_als(
     inter: DataFrame,
     rank: int = ALS_RANK,
@@ -69,9 +73,9 @@ def train_als(
         coldStartStrategy="drop",
         checkpointInterval=5,
     )
-    if blocks:
-        als = als.setNumBlocks(blocks)
-    return als.fit(inter)
+    if blocks is None:
+        blocks = max(10, -(-inter.count() // ROWS_PER_BLOCK))
+    return als.setNumBlocks(blocks).fit(inter)
 
 
 def factor_table(model: ALSModel) -> DataFrame:

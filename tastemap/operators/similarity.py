@@ -90,29 +90,27 @@ def with_zero_fill(scored: DataFrame, queries: DataFrame, stats: DataFrame, n: i
     return scored.unionByName(zeros.withColumn("cosine", F.lit(0.0)))
 
 
-def approx_candidates(vectors: DataFrame, vocabulary: DataFrame, max_df: int, probe: int) -> DataFrame:
-    """Candidate pairs for approximate neighbours, with bounded fan-out.
+def approx_candidates(queries: DataFrame, vectors: DataFrame, missed: float) -> DataFrame:
+    """Candidates of ``queries``: every partner with a cosine above ``missed``, and others.
 
-    Terms held by at most ``max_df`` products pair all their holders. A more
-    common term pairs each holder only with the ``probe`` products carrying
-    that term with the largest weight. Each posting thus yields at most
-    max(max_df, probe) candidates, whatever the catalogue size.
+    A product looks for partners only through its heaviest terms: as many as
+    leave the rest of its unit vector no longer than ``missed``. A partner
+    that has none of them can't be more similar than that. Common terms weigh
+    little, so most of their long postings are never joined.
     """
-    rare = vocabulary.filter(F.col("df") <= max_df).select("term")
-    common = vocabulary.filter(F.col("df") > max_df).select("term")
-    v_rare = vectors.join(rare, "term", "left_semi")
-    pairs_rare = v_rare.alias("a").join(v_rare.alias("b"), "term").select(
-        F.col("a.productId").alias("queryProductId"), F.col("b.productId").alias("productId")
+    heavier = Window.partitionBy("productId").orderBy(F.desc("weight"), "term").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    v_common = vectors.join(common, "term", "left_semi")
-    w = Window.partitionBy("term").orderBy(F.desc("weight"), F.asc("productId"))
-    heads = v_common.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= probe)
-    pairs_common = v_common.alias("a").join(heads.alias("b"), "term").select(
-        F.col("a.productId").alias("queryProductId"), F.col("b.productId").alias("productId")
+    left = 1 - F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(heavier), F.lit(0.0))
+    asked = vectors.join(
+        queries.select(F.col("queryProductId").alias("productId")), "productId", "left_semi"
     )
+    heads = asked.withColumn("_left", left).filter(F.col("_left") > missed * missed)
     return (
-        pairs_rare.unionByName(pairs_common)
+        heads.select(F.col("productId").alias("queryProductId"), "term")
+        .join(vectors.select("productId", "term"), "term")
         .filter(F.col("queryProductId") != F.col("productId"))
+        .select("queryProductId", "productId")
         .distinct()
     )
 

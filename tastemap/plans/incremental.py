@@ -6,8 +6,8 @@ has its (productId, userId); existing rows never change. Rejected batch rows
 go to the quarantine. Re-running a batch inserts nothing new, because its
 rows' pairs are then already present.
 
-``upsert_product_stats`` folds the reviews a merge inserted into a product
-statistics table kept as sums (so means stay exact): touched products are
+``upsert_product_stats`` brings a product statistics table, kept as sums, up to
+date with the reviews that a merge inserted: touched products are
 updated, new products inserted, all others copied unchanged. Tables are
 versioned folders (``version=N``); each upsert writes the next version and
 readers take the latest, so a reader never sees a half-written table.
@@ -37,9 +37,15 @@ def classify_batch(batch_raw: DataFrame, existing: DataFrame) -> DataFrame:
 def merge_new_reviews(
     spark: SparkSession, batch_raw: DataFrame, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Merge a raw batch into the prepared table at ``table_path``; returns inserted rows."""
+    """Merge a raw batch into the prepared table at ``table_path``.
+
+    Returns the batch's rows in the table, whether this run inserted them or an
+    earlier one that was stopped before its statistics were updated.
+    """
     existing = spark.read.parquet(table_path)
-    classified = classify_batch(batch_raw, existing)
+    # Rows that an earlier run of this batch inserted are not new, nor duplicates.
+    fresh = batch_raw.join(existing.select("row_seq"), "row_seq", "left_anti")
+    classified = classify_batch(fresh, existing)
     inserted = classified.filter(F.col("outcome") == "kept").select(
         "row_seq", *cleaning.PREPARED_COLUMNS
     )
@@ -63,7 +69,8 @@ def merge_new_reviews(
     to_add = spark.read.parquet(inserted_path)
     to_add.write.mode("append").parquet(table_path)
     rejected.write.mode("append").parquet(quarantine_path)
-    return to_add
+    merged = spark.read.parquet(table_path)
+    return merged.join(batch_raw.select("row_seq"), "row_seq", "left_semi")
 
 
 def stats_state(prepared: DataFrame) -> DataFrame:
@@ -94,22 +101,20 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     return table.filter(F.col("version") == newest).drop("version")
 
 
-def upsert_product_stats(spark: SparkSession, inserted: DataFrame, stats_path: str) -> DataFrame:
-    """Fold newly inserted prepared rows into the versioned sums table."""
+def upsert_product_stats(
+    spark: SparkSession, inserted: DataFrame, prepared: DataFrame, stats_path: str
+) -> DataFrame:
+    """Bring the products of newly inserted rows up to date in the versioned sums table.
+
+    Their sums are taken anew from all ``prepared`` rows, so repeating an update
+    changes nothing.
+    """
     table = spark.read.parquet(stats_path)
     version = table.agg(F.max("version")).first()[0]
     current = table.filter(F.col("version") == version).drop("version")
-    delta = stats_state(inserted)
-    touched = delta.select("productId")
+    touched = inserted.select("productId").distinct()
     untouched = current.join(touched, "productId", "left_anti")
-    both = current.join(touched, "productId", "left_semi").unionByName(delta)
-    merged = both.groupBy("productId").agg(
-        F.min_by("title", "first_row_seq").alias("title"),
-        F.min("first_row_seq").alias("first_row_seq"),
-        F.sum("price_sum").alias("price_sum"),
-        F.sum("review_count").alias("review_count"),
-        F.sum("score_sum").alias("score_sum"),
-    )
+    merged = stats_state(prepared.join(touched, "productId", "left_semi"))
     nxt = untouched.unionByName(merged).withColumn("version", F.lit(version + 1))
     nxt.write.mode("append").partitionBy("version").parquet(stats_path)
     return latest_version(spark, stats_path)

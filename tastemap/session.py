@@ -55,7 +55,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table holds any partition.
+
+    Writing no rows leaves an empty folder, whose schema can't be read.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*=*")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.globStatus(pattern)
+    return found is not None and len(found) > 0

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import cleaning, stats
 from tastemap.plans import incremental
+from tastemap.session import has_partitions
 
 REVIEW_SCHEMA = (
     "row_seq bigint, productId string, title string, price string, userId string, "
@@ -44,14 +45,9 @@ class ReviewState:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
         """Latest version of a running table (older than ``before`` if given)."""
-        if not self._exists(spark, name):
+        if not has_partitions(spark, self.path(name)):
             return None
         table = spark.read.parquet(self.path(name))
         if before is not None:
@@ -62,7 +58,7 @@ class ReviewState:
         return table.filter(F.col("version") == newest).drop("version")
 
     def prepared(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        if not self._exists(spark, "prepared"):
+        if not has_partitions(spark, self.path("prepared")):
             return None
         table = spark.read.parquet(self.path("prepared"))
         if before is not None:
