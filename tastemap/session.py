@@ -55,6 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Cut lineage with a Parquet table in the shared checkpoint folder.
+
+    Takes far less room than a checkpoint where columns repeat their values.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether a partitioned table holds any partition.
 
