@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.components import connected_components
 from tastemap.llm.shingles import WordHasher, label_repeats, mix, portions, shingles
-from tastemap.session import materialize
+from tastemap.session import materialize, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -88,7 +88,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
 
 
 def _sketch_texts(texts: DataFrame) -> DataFrame:
-    """(text_id, n, keys) of ``texts`` (text_id, text)."""
+    """(text_id, keys) of the texts with a word in ``texts`` (text_id, text)."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -100,10 +100,9 @@ def _sketch_texts(texts: DataFrame) -> DataFrame:
                 some = np.flatnonzero(np.diff(limits))
                 if len(some):
                     keys = order_sketches(values, limits, SKETCHES).view(np.int64)
-                    yield pd.DataFrame({"text_id": ids[start:end][some],
-                                        "n": np.diff(limits)[some], "keys": list(keys)})
+                    yield pd.DataFrame({"text_id": ids[start:end][some], "keys": list(keys)})
 
-    return texts.mapInPandas(sketch, "text_id string, n long, keys array<long>")
+    return texts.mapInPandas(sketch, "text_id binary, keys array<long>")
 
 
 def _sequences(texts: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def _sequences(texts: DataFrame) -> DataFrame:
                 seqs = [short[a:b].tobytes() for a, b in zip(limits, limits[1:])]
                 yield pd.DataFrame({"text_id": ids[start:end], "seq": seqs})
 
-    return texts.mapInPandas(read, "text_id string, seq binary")
+    return texts.mapInPandas(read, "text_id binary, seq binary")
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
@@ -162,8 +161,10 @@ def _shared(seqs: list[np.ndarray]) -> np.ndarray:
 def _links_across(rest: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
     """Similar texts (a, b) of different groups in the same bucket.
 
-    ``rest`` has the bucket (i, key), its size, and each text's group. A bucket
-    is cut into blocks, and each two of them meet in a task of their own.
+    ``rest`` has each text's bucket ``key``, its group, whether that is the
+    bucket's main group, and the numbers of texts in the main group and beside
+    it. A bucket is cut into blocks, and each two of them meet in a task of
+    their own, but for blocks of the main group, whose texts are linked.
     """
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
@@ -179,19 +180,22 @@ def _links_across(rest: DataFrame, sequences: DataFrame, threshold: float) -> Da
                  if aligned_similarity(seqs[x], seqs[y], threshold) >= threshold]
         return pd.DataFrame(found, columns=["a", "b"], dtype=object)
 
-    blocks = F.ceil(F.col("size") / BLOCK)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    beside, inside = F.ceil(F.col("others") / BLOCK), F.ceil(F.col("linked") / BLOCK)
+    place = F.xxhash64("text_id")
+    part = F.when(F.col("in_main"), beside + F.pmod(place, inside)).otherwise(F.pmod(place, beside))
+    last = F.when(F.col("in_main"), beside).otherwise(beside + inside) - 1
     return (
-        rest.withColumn("part", F.pmod(F.xxhash64("text_id"), blocks)).withColumn("other", other)
-        .select("i", "key", "text_id", "group", "part",
+        rest.withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .select("key", "text_id", "group", "part",
                 F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .join(sequences, "text_id").groupBy("i", "key", "low", "high")
-        .applyInPandas(compare, "a string, b string").distinct()
+        .join(sequences, "text_id").groupBy("key", "low", "high")
+        .applyInPandas(compare, "a binary, b binary").distinct()
     )
 
 
 def _text_id(text: Column) -> Column:
-    return F.md5(text.cast("binary"))
+    return F.unhex(F.md5(text.cast("binary")))
 
 
 def text_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -205,30 +209,32 @@ def text_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """
     named = docs.filter(F.col("text").isNotNull()).select(
         _text_id(F.col("text")).alias("text_id"), "text")
-    sketches = _sketch_texts(named).select(
-        "text_id", "n", F.posexplode("keys").alias("i", "key")).distinct()
-    members = materialize(sketches)
-    sizes = members.groupBy("i", "key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = materialize(members.join(sizes, ["i", "key"]))
-    central = members.groupBy("text_id").agg(F.struct(F.sum("size"), "text_id").alias("rank"))
-    members = members.join(central, "text_id")
-    leads = members.groupBy("i", "key").agg(F.max("rank")["text_id"].alias("lead"))
-    members = materialize(members.join(leads, ["i", "key"]).drop("size", "rank"))
+    sketches = written(_sketch_texts(named).dropDuplicates(["text_id"]), "sketches")
+    keys = sketches.select("text_id", F.explode("keys").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = written(keys.join(sizes, "key"), "buckets")
+    central = members.groupBy("text_id").agg(F.sum("size").alias("company"))
+    leads = members.join(central, "text_id").groupBy("key").agg(
+        F.max(F.struct("company", "text_id"))["text_id"].alias("lead"))
+    members = written(members.select("key", "text_id").join(leads, "key"), "leads")
     involved = members.select("text_id").distinct()
-    sequences = materialize(
+    sequences = written(
         _sequences(named.join(involved, "text_id", "left_semi").groupBy("text_id")
-                   .agg(F.first("text").alias("text"))))
+                   .agg(F.first("text").alias("text"))), "sequences")
     star = members.select(F.col("lead").alias("a"), F.col("text_id").alias("b"))
     star = star.filter("a <> b").distinct()
-    links = materialize(_verified(star, sequences, threshold))
+    links = written(_verified(star, sequences, threshold), "links")
     groups = connected_components(links).toDF("text_id", "group")
-    placed = materialize(
-        members.join(groups, "text_id", "left")
-        .select("i", "key", "lead", "text_id", "n", F.coalesce("group", "text_id").alias("group")))
-    main = placed.filter("text_id = lead").select("i", "key", F.col("group").alias("main"))
-    mixed = placed.join(main, ["i", "key"]).groupBy("i", "key").agg(
-        F.count(F.lit(1)).alias("size"), F.max(F.col("group") != F.col("main")).alias("mixed"))
-    rest = placed.join(mixed.filter("mixed"), ["i", "key"])
+    placed = members.join(groups, "text_id", "left").select(
+        "key", "text_id", F.coalesce("group", "text_id").alias("group"),
+        (F.col("text_id") == F.col("lead")).alias("leads"))
+    placed = written(placed, "placed")
+    main = placed.filter("leads").select("key", F.col("group").alias("main"))
+    placed = placed.join(main, "key").select(
+        "key", "text_id", "group", (F.col("group") == F.col("main")).alias("in_main"))
+    mixed = placed.groupBy("key").agg(
+        F.count_if("in_main").alias("linked"), F.count_if(~F.col("in_main")).alias("others"))
+    rest = placed.join(mixed.filter("others > 0"), "key")
     links = links.unionByName(_links_across(rest, sequences, threshold))
     return connected_components(links).toDF("text_id", "group")
 
