@@ -141,23 +141,52 @@ def _verified(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataF
     )
 
 
-def _shared(seqs: list[np.ndarray]) -> np.ndarray:
-    """Number of common shingles of each two sequences."""
-    owner = np.repeat(np.arange(len(seqs)), [len(x) for x in seqs])
-    _, column, counts = np.unique(np.concatenate(seqs), return_inverse=True, return_counts=True)
+def _shared(values: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Number of common shingles of each two texts."""
+    _, column, counts = np.unique(values, return_inverse=True, return_counts=True)
     again = counts[column] > 1
     owner, column = owner[again], (np.cumsum(counts > 1) - 1)[column[again]]
-    out = np.zeros((len(seqs), len(seqs)), np.float32)
+    out = np.zeros((texts, texts), np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
         low, high = np.searchsorted(column, [start, start + 4096])
-        has = np.zeros((len(seqs), 4096), np.float32)
+        has = np.zeros((texts, 4096), np.float32)
         has[owner[low:high], column[low:high] - start] = 1
         out += has @ has.T
     return out
 
 
+def _rarest(values: np.ndarray, owner: np.ndarray, threshold: float) -> np.ndarray:
+    """Places of each text's rarest shingles, so many that similar texts share one."""
+    _, column, counts = np.unique(values, return_inverse=True, return_counts=True)
+    order, sizes = np.lexsort((column, counts[column], owner)), np.bincount(owner)
+    rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+    return order[rank <= (sizes - np.ceil(threshold * sizes - 1e-6))[owner]]
+
+
+def similar_pairs(
+    seqs: list[np.ndarray], allowed: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
+    """The ``allowed`` pairs of sequences that align well enough.
+
+    Texts that share only a common passage have no rare shingle in common, and
+    so cost next to nothing.
+    """
+    sizes = np.array([len(x) for x in seqs])
+    values, owner = np.concatenate(seqs), np.repeat(np.arange(len(seqs)), sizes)
+    rare = _rarest(values, owner, threshold)
+    alike = allowed & (_shared(values[rare], owner[rare], len(seqs)) > 0)
+    some = np.flatnonzero(alike.any(axis=0) | alike.any(axis=1))
+    if not len(some):
+        return []
+    values, sizes = np.concatenate([seqs[x] for x in some]), sizes[some]
+    shared = _shared(values, np.repeat(np.arange(len(some)), sizes), len(some))
+    enough = shared * (1 + threshold) >= threshold * np.add.outer(sizes, sizes) - 0.01
+    return [(x, y) for x, y in some[np.argwhere(enough & alike[np.ix_(some, some)])].tolist()
+            if aligned_similarity(seqs[x], seqs[y], threshold) >= threshold]
+
+
 def _links_across(rest: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
     """Similar texts (a, b) of different groups in the same bucket.
 
@@ -169,15 +198,12 @@ def _links_across(rest: DataFrame, sequences: DataFrame, threshold: float) -> Da
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         seqs = [np.frombuffer(x, np.uint32) for x in block["seq"]]
-        sizes, group = np.array([len(x) for x in seqs]), pd.factorize(block["group"])[0]
-        part, shared = block["part"].to_numpy(), _shared(seqs)
-        alike = shared * (1 + threshold) >= threshold * np.add.outer(sizes, sizes) - 0.01
-        alike &= group[:, None] < group[None, :]
+        part, group = block["part"].to_numpy(), pd.factorize(block["group"])[0]
+        allowed = group[:, None] < group[None, :]
         if block["low"].iloc[0] != block["high"].iloc[0]:
-            alike &= part[:, None] != part[None, :]
+            allowed &= part[:, None] != part[None, :]
         ids = block["text_id"].to_numpy()
-        found = [(ids[x], ids[y]) for x, y in np.argwhere(alike)
-                 if aligned_similarity(seqs[x], seqs[y], threshold) >= threshold]
+        found = [(ids[x], ids[y]) for x, y in similar_pairs(seqs, allowed, threshold)]
         return pd.DataFrame(found, columns=["a", "b"], dtype=object)
 
     beside, inside = F.ceil(F.col("others") / BLOCK), F.ceil(F.col("linked") / BLOCK)

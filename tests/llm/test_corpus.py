@@ -151,6 +151,22 @@ def test_near_copies_are_grouped(docs, none):
     assert duplicates.duplicate_groups(none).count() == 0
 
 
+def test_similar_pairs_equal_brute_force():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 1 << 32, 60, np.uint32)
+    seqs = [np.concatenate([passage, rng.integers(0, 1 << 32, n, np.uint32)])
+            for n in rng.integers(0, 90, 40)]
+    for x in list(seqs):
+        changed = x.copy()
+        changed[: rng.integers(0, len(x) // 4)] = 7
+        seqs.append(changed[np.sort(np.unique(changed, return_index=True)[1])])
+    allowed = np.triu(np.ones((len(seqs), len(seqs)), bool), 1)
+    expected = [(x, y) for x, y in np.argwhere(allowed).tolist()
+                if duplicates.aligned_similarity(seqs[x], seqs[y], 0.8) >= 0.8]
+    assert len(expected) > 20
+    assert duplicates.similar_pairs(seqs, allowed, 0.8) == expected
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a int, b int")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
