@@ -102,8 +102,3 @@ def id_mapping(df: DataFrame, key: str, out_col: str) -> DataFrame:
 def encode_ids(df: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Inner-join reviews to both mappings (adds their numeric id columns)."""
     return df.join(users, "userId").join(products, "productId")
-
-
-def decode_ids(df: DataFrame, mapping: DataFrame, idx_col: str) -> DataFrame:
-    """Map an index column back to ids through a mapping table."""
-    return df.join(mapping, idx_col, "inner")

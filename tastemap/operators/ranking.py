@@ -21,15 +21,6 @@ def distinct_requests(requests: DataFrame, key: str) -> DataFrame:
     return requests.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
-def split_known(requests: DataFrame, known: DataFrame, key: str, known_key: str | None = None):
-    """(known requests, unknown requests) by exact id match."""
-    known = known.select(F.col(known_key or key).alias(key)).distinct() if known_key else known
-    return (
-        requests.join(known, key, "left_semi"),
-        requests.join(known, key, "left_anti"),
-    )
-
-
 def top_n_per_key(
     scored: DataFrame,
     key: str,
@@ -137,12 +128,3 @@ def backfill(
         .select(key, "productId", F.lit(fill_score).alias(score_col), F.lit("backfill").alias("source"))
     )
     return picks.select(key, "productId", score_col, "source").unionByName(fill)
-
-
-def order_final(df: DataFrame, key: str, score_col: str, n: int) -> DataFrame:
-    """Rank rows per key by score desc, then productId; keep n."""
-    return top_n_per_key(df, key, score_col, n)
-
-
-def score_rounded(c: str, digits: int = 9) -> Column:
-    return F.round(F.col(c), digits)

@@ -56,6 +56,29 @@ def price_vs_rating(stats: DataFrame) -> DataFrame:
     return stats.select("productId", "price", "avg_score", "review_count")
 
 
+def monthly_ratings(prepared: DataFrame) -> DataFrame:
+    """Ratings per product and UTC month, with the product's mean to date.
+
+    Times are Unix seconds (9 or 10 digits) or milliseconds (12 or 13); all
+    other reviews count as 'undated' and stay out of the mean to date.
+    """
+    time = F.col("timestamp")
+    seconds = F.when(time.rlike(r"^[0-9]{9,10}\z"), time.try_cast("long")).when(
+        time.rlike(r"^[0-9]{12,13}\z"), F.floor(time.try_cast("long") / 1000))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    month = F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
+    months = prepared.groupBy("productId", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("score").alias("total"))
+    # 'undated' sorts after every month. One row per month: a short window.
+    to_date = Window.partitionBy("productId").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, 0)
+    mean = F.sum("total").over(to_date) / F.sum("reviews").over(to_date)
+    return months.select(
+        "productId", "month", "reviews", (F.col("total") / F.col("reviews")).alias("avg_score"),
+        F.when(F.col("month") != "undated", mean).alias("avg_score_to_date"),
+    )
+
+
 def _ranked(top: DataFrame, order) -> DataFrame:
     # ``top`` is already limited to n rows, so this window sorts n rows only.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -155,7 +178,7 @@ def price_density(
     hi = moments.select("hi").scalar()
     n = moments.select("n").scalar()
     sd = moments.select("sd").scalar()
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    h = F.nullif(sd * F.pow(n.cast("double"), F.lit(-0.2)), F.lit(0.0))
     step = (hi - lo) / (points - 1)
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
     grid = grid.withColumn("price", lo + F.col("point") * step).filter(
@@ -195,6 +218,24 @@ SELECT productId, arg_min(title, row_seq) AS title, avg(price) AS price,
 FROM ({PREPARED_REVIEWS_SQL}) p GROUP BY productId
 """
 
+MONTHLY_PRODUCT_RATINGS_SQL = f"""
+WITH dated AS (
+  SELECT productId, score, CASE
+    WHEN regexp_full_match(timestamp, '[0-9]{{9,10}}')
+      THEN strftime(make_timestamp(CAST(timestamp AS BIGINT) * 1000000), '%Y-%m')
+    WHEN regexp_full_match(timestamp, '[0-9]{{12,13}}')
+      THEN strftime(make_timestamp(CAST(timestamp AS BIGINT) * 1000), '%Y-%m')
+    ELSE 'undated' END AS month
+  FROM ({PREPARED_REVIEWS_SQL}) p
+)
+SELECT m.productId, m.month, m.reviews, m.avg_score,
+       CASE WHEN m.month <> 'undated' THEN (
+         SELECT avg(d.score) FROM dated d WHERE d.productId = m.productId AND d.month <= m.month
+       ) END AS avg_score_to_date
+FROM (SELECT productId, month, count(*) AS reviews, avg(score) AS avg_score
+      FROM dated GROUP BY productId, month) m
+"""
+
 DATASET_SUMMARY_SQL = f"""
 SELECT count(*) AS reviews, count(DISTINCT userId) AS users,
        count(DISTINCT productId) AS products

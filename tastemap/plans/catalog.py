@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import threading
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.ml.recommendation import ALSModel
 
 from tastemap.operators import cleaning, collaborative, ids, similarity, stats
 from tastemap.session import scratch_path
+from tastemap.sources import dumps
 from tastemap.sources.tables import read_table
 
 _LOCK = threading.RLock()
@@ -33,6 +35,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+@dataclass
+class FactorModel:
+    """A fitted factor model with the users and products that it knows."""
+
+    als: ALSModel
+    users: DataFrame
+    products: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write the model under ``folder``, replacing an earlier one."""
+        self.als.write().overwrite().save(f"{folder}/als")
+        self.users.write.mode("overwrite").parquet(f"{folder}/users")
+        self.products.write.mode("overwrite").parquet(f"{folder}/products")
+
+
+def load_model(spark: SparkSession, folder: str) -> FactorModel | None:
+    """The model that an earlier run saved under ``folder``, if there is one."""
+    if not _exists(spark, f"{folder}/products"):
+        return None
+    return FactorModel(
+        ALSModel.load(f"{folder}/als"),
+        spark.read.parquet(f"{folder}/users"),
+        spark.read.parquet(f"{folder}/products"),
+    )
+
+
 class ReviewCatalog:
     """Derived tables of one input folder, written under ``workspace``."""
 
@@ -56,12 +84,15 @@ class ReviewCatalog:
             if name in self._frames:
                 return self._frames[name]
             path = self.path(name)
+            reader = self.spark.read
             if not _exists(self.spark, path):
-                writer = build().write.mode("overwrite")
+                built = build()
+                reader = reader.schema(built.schema)  # a table without rows has no files
+                writer = built.write.mode("overwrite")
                 if partition_by:
                     writer = writer.partitionBy(*partition_by)
                 writer.parquet(path)
-            frame = self.spark.read.parquet(path)
+            frame = reader.parquet(path)
             self._frames[name] = frame
             return frame
 
@@ -71,12 +102,16 @@ class ReviewCatalog:
                 self._objects[name] = build()
             return self._objects[name]
 
+    def raw_reviews(self) -> DataFrame:
+        """The raw reviews, in file order by ``row_seq``."""
+        return self.table("reviews")
+
     # derived tables -------------------------------------------------------
     def classified_reviews(self) -> DataFrame:
         """Every review with its preparation outcome, partitioned by outcome."""
         return self.derived(
             "reviews_classified",
-            lambda: cleaning.classify_reviews(self.table("reviews")),
+            lambda: cleaning.classify_reviews(self.raw_reviews()),
             partition_by=["outcome"],
         )
 
@@ -158,6 +193,21 @@ class ReviewCatalog:
 
         return self.cached_object("als_model", build)
 
+    def factor_model(self) -> FactorModel | None:
+        """The factor model with its indexes; none without interactions."""
+        if self.interactions().isEmpty():
+            return None
+        return FactorModel(self.als_model(), self.user_index(), self.product_index())
+
+
+class DumpCatalog(ReviewCatalog):
+    """Derived tables of a folder of CSV review dumps, bound by header name."""
+
+    def raw_reviews(self) -> DataFrame:
+        lines = self.derived(
+            "dump_lines", lambda: dumps.read_dump_lines(self.spark, self.source_dir))
+        return dumps.read_reviews_lenient(lines).withColumnRenamed("line_id", "row_seq")
+
 
 def catalog_for(spark: SparkSession, source_dir: str) -> ReviewCatalog:
     """The catalog of ``source_dir`` for this Spark application (one per run)."""

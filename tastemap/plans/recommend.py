@@ -3,8 +3,9 @@
 Each job serves a table of requested users at once. Routing is by data
 condition only: a user absent from the prepared reviews gets the popular
 list; a known user gets the factor model's best unreviewed products, padded
-from the leaderboard when fewer than n exist. The correlation jobs expose
-the recommender's model-free fallback on its own.
+from the leaderboard when fewer than n exist. Known users without a model, or
+missing from a saved one, get the products with the best rating correlation;
+the correlation jobs serve that route on its own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import collaborative, ranking, stats
-from tastemap.plans.catalog import ReviewCatalog, catalog_for
+from tastemap.plans.catalog import DumpCatalog, FactorModel, ReviewCatalog, catalog_for
+from tastemap.session import scratch_path
 
 N_RECOMMENDATIONS = 5
 SCORE = "recommendation_score"
@@ -28,32 +30,78 @@ def _leaderboard(cat: ReviewCatalog, n: int) -> DataFrame:
     return stats.top_products(cat.product_stats(), 2 * n)
 
 
-def als_picks(cat: ReviewCatalog, known: DataFrame, n: int) -> DataFrame:
-    """(userId, productId, score, source='als') for known users (with user_idx)."""
-    raw = collaborative.als_top_unseen(cat.als_model(), known.select("user_idx"), cat.interactions(), n)
-    picks = raw.join(cat.product_index().select("product_idx", "productId"), "product_idx").join(
+def als_picks(model: FactorModel, seen: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """(userId, productId, score, source='als') for known users (with user_idx).
+
+    ``seen`` holds the interactions whose products are left out.
+    """
+    raw = collaborative.als_top_unseen(model.als, known.select("user_idx"), seen, n)
+    picks = raw.join(model.products.select("product_idx", "productId"), "product_idx").join(
         known.select("user_idx", "userId"), "user_idx"
     )
     picks = picks.select("userId", "productId", F.col("score").alias(SCORE), F.lit("als").alias("source"))
     return ranking.top_n_per_key(picks, "userId", SCORE, n).drop("rank")
 
 
+def _als_served(
+    cat: ReviewCatalog, model: FactorModel, seen: DataFrame, known: DataFrame, n: int
+) -> DataFrame:
+    """The model's picks for ``known`` users, padded from the leaderboard."""
+    picks = als_picks(model, seen, known, n)
+    filled = ranking.backfill(
+        picks, known.select("userId"), _leaderboard(cat, n), n, score_col=SCORE)
+    ranked = ranking.top_n_per_key(filled, "userId", SCORE, n)
+    return ranking.shape(ranking.attach_product_stats(ranked, cat.product_stats()), "userId", SCORE)
+
+
 def recommend(cat: ReviewCatalog, requests: DataFrame, n: int = N_RECOMMENDATIONS) -> DataFrame:
     """Top-n recommendations for a table of requested userIds."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    uidx = cat.user_index().select("userId", "user_idx")
-    known = requests.join(uidx, "userId")
-    unknown = requests.join(uidx, "userId", "left_anti")
-    board = _leaderboard(cat, n)
-    picks = als_picks(cat, known, n)
-    filled = ranking.backfill(picks, known.select("userId"), board, n, score_col=SCORE)
-    ranked = ranking.top_n_per_key(filled, "userId", SCORE, n)
-    served = ranking.shape(ranking.attach_product_stats(ranked, cat.product_stats()), "userId", SCORE)
-    cold = ranking.popular_for(unknown, board, "userId", SCORE, n)
+    model = cat.factor_model()
+    if model is None:
+        return correlation_recommend(cat, requests, n)
+    users = model.users.select("userId", "user_idx")
+    served = _als_served(cat, model, cat.interactions(), requests.join(users, "userId"), n)
+    unknown = requests.join(users, "userId", "left_anti")
+    cold = ranking.popular_for(unknown, _leaderboard(cat, n), "userId", SCORE, n)
     return served.unionByName(ranking.shape(cold, "userId", SCORE))
 
 
+def recommend_with_model(
+    cat: ReviewCatalog, requests: DataFrame, model: FactorModel | None, n: int = N_RECOMMENDATIONS
+) -> DataFrame:
+    """Top-n recommendations from a model that an earlier run saved.
+
+    Reviews written since then still count as seen. Users whom the model does
+    not know take the correlation route, or the popular one without reviews.
+    """
+    if model is None:
+        return with_route(correlation_recommend(cat, requests, n))
+    users = model.users.select("userId", "user_idx")
+    seen = collaborative.interactions(cat.prepared(), model.users, model.products)
+    served = _als_served(cat, model, seen, requests.join(users, "userId"), n)
+    others = requests.join(users, "userId", "left_anti")
+    return with_route(served.unionByName(correlation_recommend(cat, others, n)))
+
+
+def with_route(served: DataFrame) -> DataFrame:
+    """Name the route that served each user instead of each row's source."""
+    route = F.when(F.col("source") == "backfill", "als").otherwise(F.col("source"))
+    return served.withColumn("route", route).drop("source")
+
+
+def recommend_from_dumps(
+    spark: SparkSession, folder: str, requests: DataFrame, n: int = N_RECOMMENDATIONS
+) -> DataFrame:
+    """The whole run from a folder of CSV review dumps to recommendations.
+
+    ``requests`` has the requested ``userId`` values, repeats and nulls included.
+    """
+    cat = DumpCatalog(spark, folder, scratch_path(spark, "dump-catalog"))
+    return with_route(recommend(cat, ranking.distinct_requests(requests, "userId"), n))
+
+
 def recommend_for_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-five recommendations for the users in ``user_requests``."""
     cat = catalog_for(spark, source_dir)
@@ -73,7 +121,9 @@ def als_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The factor model's five best unreviewed products per known requested user."""
     cat = catalog_for(spark, source_dir)
     known = _requests(cat).join(cat.user_index().select("userId", "user_idx"), "userId")
-    picks = ranking.top_n_per_key(als_picks(cat, known, N_RECOMMENDATIONS), "userId", SCORE, N_RECOMMENDATIONS)
+    model = FactorModel(cat.als_model(), cat.user_index(), cat.product_index())
+    picks = als_picks(model, cat.interactions(), known, N_RECOMMENDATIONS)
+    picks = ranking.top_n_per_key(picks, "userId", SCORE, N_RECOMMENDATIONS)
     return ranking.shape(ranking.attach_product_stats(picks, cat.product_stats()), "userId", SCORE)
 
 

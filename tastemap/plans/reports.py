@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators import sketches, stats
-from tastemap.plans.catalog import catalog_for
+from tastemap.plans.catalog import DumpCatalog, catalog_for
+from tastemap.session import scratch_path
 
 
 def product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,15 +60,22 @@ def approx_price_density(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_price_density(catalog_for(spark, source_dir).prepared())
 
 
-REPORT_SECTIONS = (
-    "summary",
-    "rating_distribution",
-    "price_histogram",
-    "price_density",
-    "top_products",
-    "most_active_users",
-    "price_vs_rating",
-)
+def monthly_product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings per product and month, to see which products' ratings fall."""
+    return stats.monthly_ratings(catalog_for(spark, source_dir).prepared())
+
+
+def _sections(prepared: DataFrame, product_stats: DataFrame) -> dict[str, DataFrame]:
+    """Every section of the statistics page, from one prepared table."""
+    return {
+        "dataset_summary": stats.dataset_summary(prepared),
+        "rating_distribution": stats.rating_distribution(prepared),
+        "price_histogram": stats.price_histogram(prepared),
+        "price_density": stats.price_density(prepared),
+        "top_products": stats.top_products(product_stats, 10),
+        "most_active_users": stats.most_active_users(stats.user_activity(prepared), 10),
+        "price_vs_rating": stats.price_vs_rating(product_stats),
+    }
 
 
 def write_statistics_report(prepared: DataFrame, product_stats: DataFrame, folder: str) -> DataFrame:
@@ -76,29 +85,46 @@ def write_statistics_report(prepared: DataFrame, product_stats: DataFrame, folde
     same written prepared table, so they describe the same data.
     """
     spark = prepared.sparkSession
-    activity = stats.user_activity(prepared)
-    sections = {
-        "summary": stats.dataset_summary(prepared),
-        "rating_distribution": stats.rating_distribution(prepared),
-        "price_histogram": stats.price_histogram(prepared),
-        "price_density": stats.price_density(prepared),
-        "top_products": stats.top_products(product_stats, 10),
-        "most_active_users": stats.most_active_users(activity, 10),
-        "price_vs_rating": stats.price_vs_rating(product_stats),
-    }
-    rows = []
-    for name in REPORT_SECTIONS:
-        path = f"{folder.rstrip('/')}/{name}"
-        sections[name].write.mode("overwrite").parquet(path)
-        rows.append((name, path))
-    index = spark.createDataFrame(rows, "section string, path string")
     totals = None
-    for s, p in rows:
-        part = spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(s).alias("section"), "rows"
+    for name, section in _sections(prepared, product_stats).items():
+        path = f"{folder.rstrip('/')}/{name}"
+        section.write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("section"), "rows", F.lit(path).alias("path")
         )
         totals = part if totals is None else totals.unionByName(part)
-    return totals.join(index, "section")
+    return totals
+
+
+def _measures(name: str, section: DataFrame) -> DataFrame:
+    """One row per result row and number of a section."""
+    if name == "rating_distribution":  # one row per distinct rating
+        section = section.withColumn(
+            "rank", F.row_number().over(Window.orderBy("score")))
+
+    def named(names: tuple[str, ...], default: object) -> tuple[list[str], Column]:
+        found = [c for c in section.columns if c in names]
+        return found, F.coalesce(*found, F.lit(default))
+
+    places, position = named(("bin", "point", "rank"), 0)
+    items, item = named(("productId", "userId"), "")
+    titles, title = named(("title",), "")
+    numbers = [c for c in section.columns if c not in {*places, *items, *titles}]
+    values = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+        for c in numbers
+    ]))
+    return section.select(
+        F.lit(name).alias("section"), position.cast("int").alias("position"),
+        item.alias("item"), title.alias("title"), values.alias("m"),
+    ).select("section", "position", "item", "title", "m.measure", "m.value")
+
+
+def statistics_from_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics page of a folder of CSV review dumps, as one written table."""
+    cat = DumpCatalog(spark, folder, scratch_path(spark, "dump-catalog"))
+    parts = [_measures(*x) for x in _sections(cat.prepared(), cat.product_stats()).items()]
+    return cat.derived("statistics", lambda: reduce(DataFrame.unionByName, parts))
 
 
 def review_statistics_report(spark: SparkSession, source_dir: str) -> DataFrame:
