@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -20,6 +21,20 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+class _Known(dict):
+    """Ids by text, encoded when first asked for; a full one takes no more."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._encode(text)
+        if len(self) < REMEMBERED:
+            self[text] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -34,35 +49,20 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merge = tokenizer.model.tokenize
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = array("I", [t.id for t in self._merge(piece)]).tobytes()
-            if len(self._pieces) < REMEMBERED:
-                self._pieces[piece] = ids
-        return ids
+        merge = tokenizer.model.tokenize
+        self._pieces = _Known(lambda piece: array("I", [t.id for t in merge(piece)]).tobytes())
+        self._after_space = _Known(lambda word: self._word(" " + word))
 
     def _word(self, word: str) -> bytes:
-        ids = b"".join([self._piece(p) for p, _ in self._split(word)])
-        if len(self._words) < REMEMBERED:
-            self._words[word] = ids
-        return ids
+        return b"".join([self._pieces[p] for p, _ in self._split(word)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; no ids for an empty or missing one."""
         if not text:
             return b""
         words = _WORD_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        known, encode = self._words.get, self._word
-        out = [encode(words[0])] if words[0] else []
-        for word in words[1:]:
-            word = " " + word
-            out.append(known(word) or encode(word))
-        return b"".join(out)
+        first = self._word(words[0]) if words[0] else b""
+        return b"".join([first, *map(self._after_space.__getitem__, words[1:])])
 
 
 @lru_cache(maxsize=1)
