@@ -15,6 +15,16 @@ REMEMBERED = 400_000
 _SPACE_RUN = re.compile(r" \s")
 _WORD_START = re.compile(r" (?=\S)")
 
+#: Visible ASCII characters, Latin letters with accents, spaces and line ends.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_LATIN = re.compile(rf"[\n -~{_LETTERS}]*")
+#: The published split pattern of the vocabulary, for texts of such characters.
+_PIECE = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+")
+#: Byte-level vocabularies write bytes that have no visible character as U+0100 and on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 def tokenizer_file(path: str | None = None) -> str:
     """The tokenizer's JSON file: ``path``, or the default file of $TOKENIZER_DIR."""
@@ -35,12 +45,21 @@ class _Known(dict):
         return ids
 
 
+def _as_bytes(piece: str) -> str:
+    """A piece as the vocabulary writes it: one character a byte."""
+    if piece.isascii() and "\n" not in piece:
+        return piece.replace(" ", "\u0120")
+    return piece.encode().decode("latin-1").translate(_BYTES)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     Byte-level BPE never merges across a space that a visible character
     follows, so a text is cut there and the library encodes each different
-    word once. Strings of special tokens count as ordinary text.
+    word once. Words in Latin letters are split here, as asking the library
+    takes longer than all the rest; the others are split by the library.
+    Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, path: str):
@@ -49,12 +68,17 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        merge = tokenizer.model.tokenize
-        self._pieces = _Known(lambda piece: array("I", [t.id for t in merge(piece)]).tobytes())
+        self._merge = tokenizer.model.tokenize
+        self._pieces = _Known(lambda piece: self._ids(_as_bytes(piece)))
         self._after_space = _Known(lambda word: self._word(" " + word))
 
+    def _ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self._merge(piece)]).tobytes()
+
     def _word(self, word: str) -> bytes:
-        return b"".join([self._pieces[p] for p, _ in self._split(word)])
+        if _LATIN.fullmatch(word):
+            return b"".join([self._pieces[p] for p in _PIECE.findall(word)])
+        return b"".join([self._ids(p) for p, _ in self._split(word)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; no ids for an empty or missing one."""
