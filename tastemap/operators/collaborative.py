@@ -23,11 +23,12 @@ is ever funnelled into one task.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators.cleaning import PREPARED_REVIEWS_SQL
 from tastemap.operators.ids import dense_index, position_in_group
+from tastemap.session import materialize
 
 ALS_RANK = 50
 ALS_REG = 0.01
@@ -207,11 +208,80 @@ def zero_candidates(prepared: DataFrame, users: DataFrame, n: int) -> DataFrame:
     return per_user.join(seen, ["userId", "productId"], "left_anti").select("userId", "productId")
 
 
+def _score_sequences(rows: DataFrame, key: str) -> DataFrame:
+    """(key, length, sequence, constant): equal rating sequences share ``sequence``.
+
+    ``sequence`` is a 128-bit hash over (position, score), built up from partial
+    aggregates, so that no task holds a whole sequence.
+    """
+    return rows.groupBy(key, "length").agg(
+        F.concat_ws(
+            "/", F.bit_xor(F.xxhash64("pos", "score")), F.bit_xor(F.xxhash64("score", "pos"))
+        ).alias("sequence"),
+        (F.min("score") == F.max("score")).alias("constant"),
+    )
+
+
+def _one_of_each(rows: DataFrame, named: DataFrame, key: str) -> DataFrame:
+    """(sequence, length, pos, score) of every varying sequence, once."""
+    samples = named.filter(~F.col("constant")).groupBy("sequence", "length").agg(F.min(key).alias(key))
+    return rows.join(samples.select(key, "sequence"), key).select("sequence", "length", "pos", "score")
+
+
+def _null_candidates(people: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """(userId, productId) without a correlation, where a top-n may need them.
+
+    They rank last. A user with m reviews has n better candidates wherever
+    n + m products have another rating count, so all such users are left out.
+    """
+    sizes = products.groupBy("length").agg(F.count(F.lit(1)).alias("size"))
+    total = sizes.agg(F.sum("size")).scalar()
+    short = sizes.filter(total - F.col("size") < F.col("length") + n).select("length")
+    same = products.join(short, "length", "left_semi")
+    # A constant user correlates with nothing, any other user with no constant product.
+    lists = same.withColumn("whole", F.lit(True)).unionByName(
+        same.filter("constant").withColumn("whole", F.lit(False)))
+    lists = lists.withColumn("list", F.concat_ws("/", "length", "whole"))
+    lists = position_in_group(lists.select("list", "length", "productId"), "list", "productId", "r")
+    return people.withColumn("list", F.concat_ws("/", "length", "constant")).join(
+        lists.filter(F.col("r") <= F.col("length") + n).select("list", "productId"), "list"
+    ).select("userId", "productId")
+
+
 def correlation_candidates(prepared: DataFrame, users: DataFrame, n: int) -> DataFrame:
-    """(userId, productId, score) covering every possible top-n member."""
-    scored = correlation_scores(prepared, users).withColumnRenamed("correlation", "score")
+    """(userId, productId, score) covering every possible top-n member.
+
+    Users and products with the same ratings in the same order correlate
+    alike, so each two different sequences are compared once. A user with m
+    reviews then needs only the n + m best products, as m may be reviewed.
+    """
+    user_rows = materialize(_positions(prepared.join(users, "userId", "left_semi"), "userId"))
+    product_rows = materialize(_positions(prepared, "productId"))
+    people = materialize(_score_sequences(user_rows, "userId"))
+    products = materialize(_score_sequences(product_rows, "productId"))
+    left = _one_of_each(user_rows, people, "userId").withColumnRenamed("score", "x")
+    right = _one_of_each(product_rows, products, "productId").withColumnsRenamed(
+        {"sequence": "other", "score": "y"})
+    alike = left.join(right, ["length", "pos"]).groupBy("sequence", "length", "other").agg(
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("score"))
+    lowest = position_in_group(
+        products.filter(~F.col("constant")).select("sequence", "length", "productId"),
+        "sequence", "productId", "r",
+    ).filter(F.col("r") <= F.col("length") + n)
+    best = Window.partitionBy("sequence").orderBy(F.round("score", 9).desc(), "productId")
+    top = (
+        alike.join(lowest.select(F.col("sequence").alias("other"), "productId"), "other")
+        .withColumn("r", F.row_number().over(best))
+        .filter(F.col("r") <= F.col("length") + n)
+        .select("sequence", "productId", "score")
+    )
+    scored = people.filter(~F.col("constant")).join(top, "sequence").select(
+        "userId", "productId", "score")
+    nulls = _null_candidates(people, products, n).withColumn("score", F.lit(None).cast("double"))
+    unseen = scored.unionByName(nulls).join(
+        prepared.select("userId", "productId"), ["userId", "productId"], "left_anti")
     zeros = zero_candidates(prepared, users, n).withColumn("score", F.lit(0.0))
-    return scored.unionByName(zeros)
+    return unseen.select("userId", "productId", "score").unionByName(zeros)
 
 
 # ---------------------------------------------------------------------------

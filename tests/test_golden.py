@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +101,37 @@ def test_correlation_fallback(spark):
     assert [r.productId for r in top] == ["D", "G", "E"]
 
 
+@pytest.mark.parametrize(("n_products", "n_users"), [(4, 12), (40, 60)])
+def test_correlation_candidates_hold_the_best_of_all_products(spark, n_products, n_users):
+    # Made-up ratings; with few products some users need those without a correlation.
+    rng = random.Random(n_products)
+    pairs = [(u, p) for u in range(n_users) for p in range(n_products) if rng.random() < 0.08 * (1 + p % 3)]
+    rng.shuffle(pairs)
+    rows = [(f"u{u:02}", f"p{p:02}", float(rng.randint(1, 3)), i) for i, (u, p) in enumerate(pairs)]
+    prepared = spark.createDataFrame(rows, "userId string, productId string, score double, row_seq long")
+    by_user, by_product = {}, {}
+    for user, product, score, _ in rows:
+        by_user.setdefault(user, []).append(score)
+        by_product.setdefault(product, []).append(score)
+    seen = {(user, product) for user, product, _, _ in rows}
+
+    def correlation(a, b):
+        if len(a) != len(b):
+            return 0.0
+        if len(set(a)) == 1 or len(set(b)) == 1:
+            return None
+        return round(statistics.correlation(a, b), 9) + 0.0
+
+    want = {}
+    for user, a in by_user.items():
+        scored = [(correlation(a, b), p) for p, b in by_product.items() if (user, p) not in seen]
+        scored.sort(key=lambda x: (x[0] is None, -(x[0] or 0.0), x[1]))
+        want |= {(user, i + 1): p for i, (_, p) in enumerate(scored[:5])}
+    cand = collaborative.correlation_candidates(prepared, prepared.select("userId").distinct(), 5)
+    top = ranking.top_n_per_key(cand, "userId", "score", 5, round_digits=9).collect()
+    assert {(r.userId, r["rank"]): r.productId for r in top} == want and len(top) == len(want)
+
+
 def test_title_similarity_and_zero_fill(spark):
     cat = spark.createDataFrame(
         [("A", "red kettle"), ("B", "Red Kettle"), ("C", "red mug"), ("D", "the a"), ("E", "blue lamp")],
