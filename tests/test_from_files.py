@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tastemap.plans import recommend, reports
+from tastemap.plans import etl, recommend, reports
 from tastemap.plans.catalog import DumpCatalog, load_model
 
 HEADER = "productId,title,price,userId,helpfulness,score,timestamp\n"
@@ -65,3 +65,19 @@ def test_statistics_of_files(spark):
     for section in ("rating_distribution", "price_histogram"):
         total = sum(v for k, v in found.items() if k[0] == section and k[3] == "reviews")
         assert total == len(REVIEWS)
+
+
+def test_etl_writes_audit_and_malformed_records(spark):
+    folder, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-") + "/clean"
+    with open(f"{folder}/dump.csv", "w") as file:  # rows made up for this test
+        file.write(HEADER + "P1, padded ,2.5,U1,0/0,4.0,1\n" + "P1 ,x,1.5,U1,0/0,5.0,2\n")
+        file.write("P2,x,2.5,U1,0/0,9.0,3\n" + "P2,x,2.5,,0/0,4.0,4\n" + "P2,short,U1\n")
+    etl.clean_reviews(spark, folder, out)
+    titles = spark.read.csv(out, header=True).select("title").collect()
+    assert sorted(r.title for r in titles) == [" padded ", "x"]
+    products = spark.read.csv(out + "_product_mapping", header=True).collect()
+    assert {r.productId for r in products} == {"P1", "P1 "}
+    assert [r.reason for r in spark.read.parquet(out + "_malformed").collect()] == ["field_count"]
+    assert [r.asDict() for r in spark.read.parquet(out + "_audit").collect()] == [{
+        "files": 1, "lines": 6, "records": 5, "malformed": 1, "incomplete": 1, "invalid": 1,
+        "kept": 2, "users": 1, "products": 2}]
