@@ -228,14 +228,16 @@ def _one_of_each(rows: DataFrame, named: DataFrame, key: str) -> DataFrame:
     return rows.join(samples.select(key, "sequence"), key).select("sequence", "length", "pos", "score")
 
 
-def _null_candidates(people: DataFrame, products: DataFrame, n: int) -> DataFrame:
+def _null_candidates(
+    people: DataFrame, products: DataFrame, catalogue: DataFrame, n: int
+) -> DataFrame:
     """(userId, productId) without a correlation, where a top-n may need them.
 
     They rank last. A user with m reviews has n better candidates wherever
     n + m products have another rating count, so all such users are left out.
     """
     sizes = products.groupBy("length").agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.sum("size")).scalar()
+    total = catalogue.agg(F.count(F.lit(1)).alias("total")).scalar()
     short = sizes.filter(total - F.col("size") < F.col("length") + n).select("length")
     same = products.join(short, "length", "left_semi")
     # A constant user correlates with nothing, any other user with no constant product.
@@ -256,7 +258,11 @@ def correlation_candidates(prepared: DataFrame, users: DataFrame, n: int) -> Dat
     reviews then needs only the n + m best products, as m may be reviewed.
     """
     user_rows = materialize(_positions(prepared.join(users, "userId", "left_semi"), "userId"))
-    product_rows = materialize(_positions(prepared, "productId"))
+    # Only products with as many ratings as some user has.
+    catalogue = prepared.groupBy("productId").agg(F.count(F.lit(1)).alias("length"))
+    wanted = catalogue.join(user_rows.select("length").distinct(), "length", "left_semi")
+    product_rows = materialize(
+        _positions(prepared.join(wanted.select("productId"), "productId", "left_semi"), "productId"))
     people = materialize(_score_sequences(user_rows, "userId"))
     products = materialize(_score_sequences(product_rows, "productId"))
     left = _one_of_each(user_rows, people, "userId").withColumnRenamed("score", "x")
@@ -277,7 +283,7 @@ def correlation_candidates(prepared: DataFrame, users: DataFrame, n: int) -> Dat
     )
     scored = people.filter(~F.col("constant")).join(top, "sequence").select(
         "userId", "productId", "score")
-    nulls = _null_candidates(people, products, n).withColumn("score", F.lit(None).cast("double"))
+    nulls = _null_candidates(people, products, catalogue, n).withColumn("score", F.lit(None).cast("double"))
     unseen = scored.unionByName(nulls).join(
         prepared.select("userId", "productId"), ["userId", "productId"], "left_anti")
     zeros = zero_candidates(prepared, users, n).withColumn("score", F.lit(0.0))
