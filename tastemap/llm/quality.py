@@ -1,16 +1,19 @@
 """Quality rules whose cut-offs hold a promise about good documents.
 
-Each rule rejects documents on one side of a cut-off. Labelled documents show
-how often a cut-off would reject a good one in each stratum (language). A
-cut-off may be used only if an exact binomial test rules out a rate of false
-rejections above the rule's share of ``max_loss``; the tests of all strata,
-rules and cut-offs share the error probability ``risk``. Of the allowed
-cut-offs of a rule the strictest is taken. With probability 1 - ``risk`` at
-most ``max_loss`` of the good documents of any stratum are rejected.
+Each rule rejects documents on one side of a cut-off. In each stratum
+(language) the rules are tightened together, in a fixed order from lax to
+strict. Labelled documents show how many good ones all rules of a step would
+reject together; the steps go on as long as an exact binomial test rules out a
+loss above ``max_loss``. As the first failure ends them, the steps need no
+correction for their number; only the strata share the error probability
+``risk``. With probability 1 - ``risk`` at most ``max_loss`` of the good
+documents of any stratum are rejected.
 """
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +131,12 @@ def _at_most(n: Column, k: Column, rate: float) -> Column:
     )
 
 
+def tightening_steps() -> list[tuple[str, float]]:
+    """All (rule, cut-off) from lax to strict; the rules take turns."""
+    turns = zip_longest(*[[(rule, x) for x in reversed(RULES[rule])] for rule in RULES])
+    return [step for turn in turns for step in turn if step]
+
+
 def safe_cutoffs(
     measured: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS, risk: float = RISK
 ) -> DataFrame:
@@ -135,30 +144,32 @@ def safe_cutoffs(
 
     ``measured`` has ``doc_id``, ``stratum`` and ``m``; documents whose
     ``quality`` label is 1 and that pass the base rules are the holdout. A rule
-    without a safe cut-off is left out, and so is a stratum without any.
+    without a safe cut-off is left out, and so is a stratum without any: one with
+    fewer good documents than the test needs (217 for four strata).
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    m = F.col("m")
-    rules = F.array(*[
-        F.struct(F.lit(name).alias("rule"), value.alias("value"),
-                 F.array(*map(F.lit, RULES[name])).alias("cutoffs"))
-        for name, value in _values(m).items()
-    ])
+    values = [value.alias(name) for name, value in _values(F.col("m")).items()]
+    steps = tightening_steps()
+    rejects = [F.when(F.col(rule) > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(steps)]
+    lost = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
+                 F.count_if(F.col("first") <= i).alias("k"))
+        for i, (rule, cutoff) in enumerate(steps)
+    ]
     tries = (
-        measured.filter(~base_failed(m)).join(good, "doc_id")
-        .select("stratum", F.inline(rules))
-        .select("stratum", "rule", "value", F.explode("cutoffs").alias("cutoff"))
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(F.count(F.lit(1)).alias("n"),
-             F.count_if(F.col("value") > F.col("cutoff")).alias("k"))
+        measured.filter(~base_failed(F.col("m"))).join(good, "doc_id")
+        .select("stratum", *values)
+        .select("stratum", F.coalesce(*rejects, F.lit(len(steps))).alias("first"))
+        .groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.array(*lost).alias("steps"))
+        .select("stratum", "n", F.inline("steps"))
     )
     strata = tries.select(F.count_distinct("stratum").alias("strata"))
-    tests = F.lit(sum(map(len, RULES.values()))) * F.col("strata")
-    likely = F.col("k") < F.col("n") * (max_loss / len(RULES))
-    chance = _at_most(F.col("n"), F.col("k"), max_loss / len(RULES))
+    likely = F.col("k") < F.col("n") * max_loss
+    # The loss only grows from step to step, so the steps that pass come first.
+    chance = _at_most(F.col("n"), F.col("k"), max_loss)
     return (
         tries.crossJoin(F.broadcast(strata))  # one row
-        .filter(likely).filter(chance <= F.lit(risk) / tests)
+        .filter(likely).filter(chance <= F.lit(risk) / F.col("strata"))
         .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))

@@ -106,6 +106,18 @@ def test_quality_counts_equal_brute_force(spark, docs, none):
         assert got.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_few_hundred_labels_give_cutoffs(spark):
+    # Made-up texts; every tenth is spoilt with symbols.
+    rows = [(i, _text(i, 60).replace(" ", " ### " if i % 10 == 0 else " "), ["en", "de"][i % 20 > 9])
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame(
+        [(i, int(i % 10 > 0), 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    found = quality.judge_documents(docs, labels).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(0, 600, 10))
+
+
 def test_shards_are_near_equal_and_slots_gapless(docs, none):
     usual = docs.filter((F.length("text") < 10_000) | F.col("text").isNull())
     rows = sharding.shard_documents(usual, 4).toPandas()
