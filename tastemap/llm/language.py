@@ -26,6 +26,13 @@ LETTERS = 62
 STRETCH = 1024
 #: Characters that a task parses at once.
 AT_ONCE = 1 << 22
+#: Labelled texts per language, outside the sample, that show the usual cost of
+#: its phrases, and so many characters of each.
+OUTSIDE_DOCS = 256
+OUTSIDE_CHARS = 4096
+#: A text is in no known language if its cost is above this multiple of what 99 %
+#: of those texts stay below; short texts, whose cost varies more, may have more.
+CLEARLY_ABOVE = 1.2
 
 UNKNOWN = "und"
 
@@ -72,6 +79,7 @@ class LanguageModel:
         self.width = len(letters) + 2  # 0: no letter; the last: any other letter
         self.letters = {x: i + 1 for i, x in enumerate(letters)}
         self.tables, self.weights = [], []
+        self.usual: dict[str, float] = {}  # the cost that most texts stay below
         limit = ALL_CHARS // max(1, len(samples))
         codes = self._codes()
         for name in self.languages:
@@ -143,43 +151,66 @@ class LanguageModel:
         return cost / sizes[:, None], letters
 
 
-def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Fit on a bounded sample of rows with ``text`` and non-null ``lang``."""
+def _sample(labelled: DataFrame, docs: int, chars: int) -> DataFrame:
+    """The starts of up to ``docs`` texts of each language."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text"))
-    rows = (
+    return (
         labelled.filter(F.col("lang").isNotNull() & (F.length("text") >= 100))
         .select("lang", "text")
         .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= SAMPLE_DOCS)
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        .collect()
+        .filter(F.col("_rank") <= docs)
+        .select("lang", F.substring("text", 1, chars).alias("text"))
     )
+
+
+def learn_languages(labelled: DataFrame) -> LanguageModel:
+    """Fit on a bounded sample of rows with ``text`` and non-null ``lang``."""
+    rows = _sample(labelled, SAMPLE_DOCS, SAMPLE_CHARS).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows):
         samples.setdefault(row["lang"], []).append(row["text"])
     return LanguageModel({name: "\n".join(texts) for name, texts in samples.items()})
 
 
+def learn_usual_costs(model: LanguageModel, labelled: DataFrame) -> None:
+    """Let the model reject texts that cost clearly more than ``labelled`` ones.
+
+    These must not be in the model's sample. A language that they lack rejects
+    nothing.
+    """
+    predict = _predictor(labelled.sparkSession, model)
+    costs = (
+        _sample(labelled, OUTSIDE_DOCS, OUTSIDE_CHARS).select("lang", predict("text").alias("_p"))
+        .filter("lang = _p.lang_pred").groupBy("lang").agg(F.percentile("_p.cost", 0.99).alias("cost"))
+    )
+    model.usual = {r["lang"]: r["cost"] for r in costs.collect()}
+
+
 def _predictor(spark, model: LanguageModel):
-    """A function from texts to their language and score, for use in tasks."""
+    """A function from texts to their language, score and cost, for use in tasks."""
     shared = spark.sparkContext.broadcast(model)  # bounded by ALL_CHARS
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, cost double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         codes, names = known._codes(), np.array([*known.languages, UNKNOWN], object)
+        limits = np.array([CLEARLY_ABOVE * known.usual.get(x, np.inf) for x in known.languages])
         for batch in batches:
             texts = [x or "" for x in batch]
             if not known.languages:
-                yield pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
+                yield pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "cost": 0.0})
                 continue
             cost, letters = known.parse(texts, codes)
             best = cost.argmin(axis=1)
+            least, limit = cost.min(axis=1), limits[best]
+            phrases = limit * np.maximum(letters, 1) / np.array(known.weights)[best]
+            found = (letters > 0) & (least <= limit * (1 + 2 / np.sqrt(phrases)))
             ranked = np.sort(np.column_stack([cost, np.full(len(cost), cost.max() + 1)]), axis=1)
             score = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1e-12)
             yield pd.DataFrame({
-                "lang_pred": names[np.where(letters > 0, best, len(names) - 1)],
-                "score": np.where(letters > 0, score, 0.0),
+                "lang_pred": names[np.where(found, best, len(names) - 1)],
+                "score": np.where(found, score, 0.0),
+                "cost": least,
             })
 
     return predict
@@ -201,9 +232,21 @@ def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
-    """The documents in one of ``languages`` (default: all learned ones), unchanged."""
-    model = learn_languages(docs)
+    """The documents in one of ``languages`` (default: all labelled ones), unchanged.
+
+    Texts without letters and texts that are clearly unlike the labelled ones are
+    dropped. Where too little labelled text is there to learn from, documents
+    stay: all without any, else those labelled with a language without a sample.
+    """
+    outside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    model = learn_languages(docs.filter(~outside))
+    if not model.languages:
+        return docs
+    learn_usual_costs(model, docs.filter(outside))
+    unlearned = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
+    if languages is not None:
+        unlearned = unlearned & F.col("lang").isin(languages)
     wanted = model.languages if languages is None else languages
     predict = _predictor(docs.sparkSession, model)
     found = docs.withColumn("_p", predict("text"))
-    return found.filter(F.col("_p.lang_pred").isin(wanted)).select(*docs.columns)
+    return found.filter(F.col("_p.lang_pred").isin(wanted) | unlearned).select(*docs.columns)

@@ -139,6 +139,23 @@ def test_languages_are_told_apart(spark, none):
     assert language.identify_languages(none).count() == 0
 
 
+def test_only_known_languages_stay(spark):
+    # Made-up languages: words of a few fixed syllables each; z has no labels.
+    def speak(seed, syllables):
+        pick = random.Random(seed)
+        return " ".join("".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(80))
+
+    x, y, z = ["ba", "ken", "lo", "mi"], ["tur", "es", "ag", "no"], ["wop", "ji", "quz", "fy"]
+    rows = [(i, speak(i, x if i % 2 else y), "x" if i % 2 else "y") for i in range(200)]
+    rows += [(200, speak(200, x), None), (201, speak(201, z), None), (202, "12 !", None),
+             (203, _text(203, 80, "abcdefghijklmnopqrstuvwxyz"), None), (204, "ba ken", "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.keep_known_languages(docs).collect()}
+    assert kept == {*range(201), 204}
+    short = docs.filter("doc_id > 200")
+    assert language.keep_known_languages(short).count() == 4
+
+
 def test_mixing_stays_within_a_block():
     quotas = mixing.block_quotas({"a": 5.0, "b": 3.0, "c": 0.7}, 100)
     done = Counter()
