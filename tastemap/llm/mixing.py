@@ -119,7 +119,13 @@ def mixing_order(docs: DataFrame, weights: dict[str, float] | None = None) -> Da
         "doc_id", "source", F.col("_block").alias("block"), F.col("_slot").alias("slot"))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The same documents, sorted so that any stretch of them holds the target mix."""
+def in_mixed_order(
+    docs: DataFrame, weights: dict[str, float] | None = None, position: str | None = None
+) -> DataFrame:
+    """The same documents, sorted so that any stretch of them holds the target mix.
+
+    ``position`` names a column to add that keeps the order for later steps.
+    """
     mixed = mix_sources(docs, _size(), ["doc_id", "n_chars"], weights)
-    return mixed.orderBy("_slot", "doc_id").select(*docs.columns)
+    kept = [F.col("_slot").alias(position)] if position else []
+    return mixed.orderBy("_slot", "doc_id").select(*docs.columns, *kept)

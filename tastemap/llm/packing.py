@@ -7,6 +7,10 @@ few configurations as possible is solved by multiplicative weights: each round
 prices configurations by a knapsack dynamic program over the weighted lengths
 and lowers the weight of the lengths that they cover. The solution is rounded
 down to whole sequences; what is left goes best-fit, longest first.
+
+Where documents have an order, each configuration is spread over all of it,
+pieces of equal length are dealt out in it, and sequences are numbered by the
+mean position of their pieces.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.running import running_total
 from tastemap.llm.tokens import shared_encoder, tokenizer_file
+from tastemap.operators.ids import dense_index
 from tastemap.session import materialize
 
 ROUNDS = 150
@@ -28,17 +33,22 @@ LEARNING_RATE = 0.5
 #: Configurations priced within this share of the best one are used together.
 PRICE_SLACK = 0.1
 
+#: Stretches of an order that configurations are spread over.
+STRETCHES = 64
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def token_pieces(
-    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None
+    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and cut it to pieces.
 
     A document longer than ``capacity`` becomes full pieces after a first one
     that takes the remainder; all others stay whole. A null text counts as
-    empty. Repeated rows and null ids are kept as rows of their own.
+    empty. Repeated rows and null ids are kept as rows of their own. ``order``
+    names a column of whole numbers that pieces keep as ``position``.
     """
     path, end = tokenizer_file(tokenizer), np.array([end_id], "<u4").tobytes()
 
@@ -46,19 +56,23 @@ def token_pieces(
         encoder = shared_encoder(path)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for doc, text, *position in zip(*[batch[c] for c in batch.columns]):
                 ids = encoder.encode(text) + end
                 size, start, piece = len(ids) // 4, 0, 0
                 doc = None if pd.isna(doc) else int(doc)
                 while start < size:
                     length = size % capacity or capacity if start == 0 else capacity
                     crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    rows.append((doc, piece, start, length, crc))
+                    rows.append((doc, piece, start, length, crc, *position))
                     start, piece = start + length, piece + 1
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    columns, schema = [F.col("doc_id").cast("long"), F.col("text")], PIECES
+    if order:
+        names, schema = [*names, "position"], PIECES + ", position long"
+        columns.append(F.col(order).cast("long").alias("position"))
+    return docs.select(*columns).mapInPandas(cut, schema)
 
 
 def _price(weights: np.ndarray, capacity: int) -> np.ndarray:
@@ -151,18 +165,35 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int
     return [(dict(content), times) for same in open_ for content, times in same.items()]
 
 
-def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def _spread(
+    plan: list[tuple[dict[int, int], int]], stretches: int
+) -> Iterator[tuple[dict[int, int], int]]:
+    """The plan in stretches, each with an equal share of every configuration."""
+    times = np.array([n for _, n in plan], float)
+    # Rare configurations start at different places, or one stretch would get them all.
+    shift = np.arange(len(plan)) * ((5**0.5 - 1) / 2) % 1
+    done = np.zeros(len(plan), np.int64)
+    for i in range(1, stretches + 1):
+        upto = np.floor(times * i / stretches + shift).astype(np.int64)
+        for at in np.nonzero(upto > done)[0]:
+            yield plan[at][0], int(upto[at] - done[at])
+        done = upto
+
+
+def pack(pieces: DataFrame, capacity: int = 1024, order: str | None = None) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` in that sequence.
 
     ``pieces`` has ``length`` between 1 and ``capacity`` and any other columns;
-    all of them are kept. An empty table gives an empty result.
+    all of them are kept. Sequences follow the column ``order``, if one is named.
+    An empty table gives an empty result.
     """
     pieces = materialize(pieces)
     counts = pieces.groupBy("length").count().collect()  # one row per length at most
     starts, each, first, at = [], [], [], []
     taken = dict.fromkeys(range(capacity + 1), 0)
     sequence = 0
-    for content, times in plan_sequences({r["length"]: r["count"] for r in counts}, capacity):
+    plan = plan_sequences({r["length"]: r["count"] for r in counts}, capacity)
+    for content, times in _spread(plan, STRETCHES) if order else plan:
         offset = 0
         for length, copies in content.items():
             starts.append((length << 48) + taken[length])
@@ -172,8 +203,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             taken[length] += copies * times
             offset += copies * length
         sequence += times
-    order = np.argsort(np.array(starts, np.int64))
-    starts, each, first, at = (np.array(x, np.int64)[order] for x in (starts, each, first, at))
+    by_start = np.argsort(np.array(starts, np.int64))
+    starts, each, first, at = (np.array(x, np.int64)[by_start] for x in (starts, each, first, at))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,16 +217,37 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             yield batch
 
     keys = [c for c in pieces.columns if c != "length"]
-    ranked = running_total(pieces, "length", keys, F.lit(1), "_rank")
+    if order:
+        keys.sort(key=lambda c: c != order)
+        ranked = dense_index(pieces, ["length", *keys], "_rank", as_int=False)
+        shorter = np.cumsum([0, *[taken[n] for n in range(capacity)]]).tolist()
+        ranked = ranked.withColumn(
+            "_rank", F.col("_rank") - F.get(F.lit(shorter), F.col("length").cast("int")))
+    else:
+        ranked = running_total(pieces, "length", keys, F.lit(1), "_rank")
     schema = ranked.drop("_rank").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInPandas(place, schema)
+    packed = ranked.mapInPandas(place, schema)
+    if not order:
+        return packed
+    packed = materialize(packed)
+    means = packed.groupBy("sequence_id").agg(F.avg(order).alias("_mean"))
+    numbers = dense_index(means, ["_mean", "sequence_id"], "_number", as_int=False)
+    return (
+        packed.join(numbers.drop("_mean"), "sequence_id")
+        .withColumn("sequence_id", F.col("_number")).select(*packed.columns)
+    )
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None
+    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None,
+    order: str | None = None,
 ) -> DataFrame:
-    """Encode documents, cut the long ones and pack all pieces into sequences."""
-    packed = pack(token_pieces(docs, capacity, end_id, tokenizer), capacity)
+    """Encode documents, cut the long ones and pack all pieces into sequences.
+
+    Sequences follow the column ``order`` of the documents, if one is named.
+    """
+    pieces = token_pieces(docs, capacity, end_id, tokenizer, order)
+    packed = pack(pieces, capacity, "position" if order else None)
     return packed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

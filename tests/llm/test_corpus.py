@@ -77,6 +77,25 @@ def test_packing_holds_every_piece_once(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_sequences_follow_the_mixed_order(spark):
+    # Made-up texts: one source has long documents only, the other short ones.
+    rows = [(i, _text(i, 900 if i % 8 == 0 else 60), "long" if i % 8 == 0 else "short")
+            for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    mixed = mixing.in_mixed_order(docs, position="place")
+    place = {r.doc_id: r.place for r in mixed.collect()}
+    found = packing.pack_documents(mixed, order="place").toPandas()
+    assert sorted(found["doc_id"].unique()) == list(range(800))
+    assert found.groupby("sequence_id")["length"].sum().max() <= 1024
+    assert sorted(found["sequence_id"].unique()) == list(range(found["sequence_id"].nunique()))
+    found["place"] = found["doc_id"].map(place)
+    means = found.groupby("sequence_id")["place"].mean()
+    assert means.is_monotonic_increasing
+    # Pieces from different blocks share sequences, so the order is not perfect.
+    assert found["place"].corr(found["sequence_id"]) > 0.8
+
+
 def test_plan_covers_the_histogram():
     pick = random.Random(5)
     histogram = {n: pick.randint(1, 50) for n in pick.sample(range(1, 65), 40)}
