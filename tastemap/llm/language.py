@@ -9,6 +9,7 @@ fewest phrases, each weighted by the logarithm of its sample's length, wins.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,6 @@ SAMPLE_DOCS = 64
 SAMPLE_CHARS = 400
 #: Characters of all samples together; many languages get shorter ones.
 ALL_CHARS = 1_000_000
-LETTERS = 62
 #: Texts are parsed in parallel stretches of so many characters.
 STRETCH = 1024
 #: Characters that a task parses at once.
@@ -65,18 +65,40 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def packed_moves(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, ...]:
+    """Transitions laid over each other in one table, as most states have few.
+
+    Each state gets a number of its own, so that the move for ``code`` lies at
+    number + code; ``owner`` tells whose move lies there. Returns ``owner``,
+    ``target`` and, for each code, where the next phrase starts: the complement
+    of the first state's move. The first state has number 0.
+    """
+    pick, room = random.Random(0), 4 * sum(map(len, moves)) + len(moves)
+    owner, target = np.full(room + width, -1, np.int32), np.zeros(room + width, np.int32)
+    taken, numbers, used = bytearray(room + width), [0] * len(moves), bytearray(room)
+    for state in [0, *sorted(range(1, len(moves)), key=lambda x: -len(moves[x]))]:
+        number = 0
+        while used[number] or any(taken[number + code] for code in moves[state]):
+            number = int(pick.random() * room)
+        numbers[state], used[number] = number, 1
+        for code in moves[state]:
+            taken[number + code] = 1
+    for number, known in zip(numbers, moves):
+        for code, state in known.items():
+            owner[number + code], target[number + code] = number, numbers[state]
+    restart = np.full(width, ~0, np.int32)
+    for code, state in moves[0].items():
+        restart[code] = ~numbers[state]
+    return owner, target, restart
+
+
 class LanguageModel:
     """Automata of all languages as tables over a common alphabet."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        counts: dict[str, int] = {}
-        for text in samples.values():
-            for letter in text.lower():
-                if letter.isalpha():
-                    counts[letter] = counts.get(letter, 0) + 1
-        letters = sorted(counts, key=lambda x: (-counts[x], x))[:LETTERS]
-        self.width = len(letters) + 2  # 0: no letter; the last: any other letter
+        letters = sorted({x for text in samples.values() for x in text.lower() if x.isalpha()})
+        self.width = len(letters) + 2  # 0: no letter; the last: a letter that no sample has
         self.letters = {x: i + 1 for i, x in enumerate(letters)}
         self.tables, self.weights = [], []
         self.usual: dict[str, float] = {}  # the cost that most texts stay below
@@ -85,20 +107,12 @@ class LanguageModel:
         for name in self.languages:
             text = samples[name][:limit]
             moves = suffix_automaton(self._read(text, codes).tolist())
-            # A step that the automaton lacks ends the phrase: it is stored as the
-            # complement of the state that the next phrase starts with.
-            table = np.full((len(moves), self.width), -1, np.int32)
-            for code, state in moves[0].items():
-                table[:, code] = ~(state * self.width)
-            for state, known in enumerate(moves):
-                for code, target in known.items():
-                    table[state, code] = target * self.width
-            self.tables.append(table.ravel())
+            self.tables.append(packed_moves(moves, self.width))
             self.weights.append(math.log2(len(text) + 2))
 
     def _codes(self) -> np.ndarray:
         """Code of every character."""
-        codes = np.zeros(0x110000, np.uint8)
+        codes = np.zeros(0x110000, np.int32)
         for point in range(0x110000):
             char = chr(point)
             if char.isalpha():
@@ -125,11 +139,14 @@ class LanguageModel:
             for i, (_, x) in enumerate(part):
                 grid[: len(x), i] = x
             owners = np.array([i for i, _ in part])
-            for at, table in enumerate(self.tables):
+            for at, (owner, target, restart) in enumerate(self.tables):
                 state, phrases = np.zeros(len(part), np.int32), np.ones(len(part), np.int32)
                 for step in range(lengths[0]):
                     alive = int(np.searchsorted(-lengths, -step, side="left"))
-                    move = table[state[:alive] + grid[step, :alive]]
+                    now, code = state[:alive], grid[step, :alive]
+                    place = now + code
+                    # A step that the automaton lacks ends the phrase.
+                    move = np.where(owner[place] == now, target[place], restart[code])
                     ended = move >> 31
                     phrases[:alive] -= ended
                     state[:alive] = move ^ ended

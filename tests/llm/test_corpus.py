@@ -158,6 +158,37 @@ def test_languages_are_told_apart(spark, none):
     assert language.identify_languages(none).count() == 0
 
 
+def test_languages_with_many_letters_are_told_apart():
+    # Made-up languages: one with 80 letters, two with 400 different ones each.
+    def speak(seed, first, count):
+        words = ["".join(map(chr, range(x, x + 4))) for x in range(first, first + count, 4)]
+        return " ".join(random.Random(seed).choices(words, k=300))
+
+    known = {"a": (0x3400, 80), "b": (0x4E00, 400), "c": (0x6000, 400)}
+    samples = {name: speak(1, *letters) * (5 if name == "a" else 1) for name, letters in known.items()}
+    model = language.LanguageModel(samples)
+    cost, _ = model.parse([speak(2, *letters) for letters in known.values()], model._codes())
+    assert cost.argmin(axis=1).tolist() == [0, 1, 2]
+
+
+def test_packed_moves_equal_the_automaton():
+    pick = random.Random(4)
+    moves = language.suffix_automaton([pick.randrange(1, 300) for _ in range(2000)])
+    owner, target, restart = language.packed_moves(moves, 301)
+    numbers, waiting = {0: 0}, [0]
+    while waiting:
+        state = waiting.pop()
+        at = numbers[state]
+        found = {code for code in range(301) if owner[at + code] == at}
+        assert found == set(moves[state])
+        for code, following in moves[state].items():
+            if following not in numbers:
+                waiting.append(following)
+            assert numbers.setdefault(following, target[at + code]) == target[at + code]
+    assert len(set(numbers.values())) == len(moves)
+    assert all(~restart[code] == numbers[state] for code, state in moves[0].items())
+
+
 def test_only_known_languages_stay(spark):
     # Made-up languages: words of a few fixed syllables each; z has no labels.
     def speak(seed, syllables):
