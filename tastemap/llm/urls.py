@@ -9,16 +9,28 @@ by a rule, else block if any is blocked, else allow.
 
 from __future__ import annotations
 
+import re
+from html import unescape
+from html.entities import html5
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tastemap.llm.components import connected_components
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: A character reference in an attribute. A name without ``;`` is none if a letter,
+#: digit or ``=`` follows, as in ``?a=1&copy=2``.
+_REFERENCE = re.compile(
+    r"&(?:#(?:[0-9]+|[xX][0-9a-fA-F]+);?|([A-Za-z][A-Za-z0-9]*(?:;|(?![=A-Za-z0-9]))))")
+
+
 class Rule(NamedTuple):
     verdict: str
     host: str
@@ -62,6 +74,23 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return out
 
 
+def resolved(page: str, target: str) -> str:
+    """The full URL of a link target as it stands in the HTML of ``page``."""
+    target = _REFERENCE.sub(
+        lambda m: html5.get(m[1], m[0]) if m[1] else unescape(m[0]), target)
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    try:
+        return urljoin(page, target)
+    except ValueError:  # a malformed host
+        return target
+
+
+@F.pandas_udf(StringType())
+def _resolved(pages: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([resolved(*x) for x in zip(pages, targets)], dtype=object)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b): addresses joined by a canonical link or an immediate redirect."""
     html = F.col("html")
@@ -70,16 +99,10 @@ def alias_links(pages: DataFrame) -> DataFrame:
     tag = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
     redirect = F.regexp_extract(tag, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     target = F.explode(F.array(canonical, redirect)).alias("target")
-    root = F.regexp_extract("url", r"^(?s:.*?)://[^/?#]*", 0)
-    scheme = F.regexp_extract("url", r"^(?s:.*?):", 0)
-    full = (
-        F.when(F.col("target").startswith("//"), F.concat(scheme, "target"))
-        .when(F.col("target").startswith("/"), F.concat(root, "target"))
-        .otherwise(F.col("target"))
-    )
     return (
-        pages.select("url", target).filter("target <> ''")
-        .select(_address(F.col("url")).alias("a"), _address(full).alias("b"))
+        pages.select("url", target).filter("url IS NOT NULL AND target <> ''")
+        .select("url", _resolved("url", "target").alias("full"))
+        .select(_address(F.col("url")).alias("a"), _address(F.col("full")).alias("b"))
     )
 
 

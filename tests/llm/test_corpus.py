@@ -268,6 +268,21 @@ def test_verdicts_spread_over_aliases(spark):
     assert (found[4].host, found[4].path, found[5].host) == ("", "", "")
 
 
+def test_relative_and_escaped_targets_are_aliases(spark):
+    link, blocked = '<link rel="canonical" href="{}">', "http://example.com/de/"
+    rows = [
+        (1, "http://a.test/x/1", link.format("next.html")), (2, "http://a.test/x/next.html", link.format(
+            blocked)), (3, "http://b.test/x/y/1", link.format("../a")), (4, "http://b.test/x/a",
+        '<meta http-equiv="refresh" content="0; url=?id=2&amp;copy=3">'),
+        (5, "http://b.test/x/a?id=2&copy=3", link.format(blocked)),
+        (6, "http://c.test/", link.format("//a.test/x/1")), (7, "http://d.test/", link.format("e")),
+        (8, "http://f.test/", link.format("http://[bad"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()}
+    assert {i for i in found if found[i] == "allow"} == {7, 8}
+    assert urls.resolved("http://a.test/b", "?x=1&copy=2&lt;&#38;") == "http://a.test/b?x=1&copy=2<&"
+
+
 def test_token_files_round_trip(spark, docs, none):
     folder = tempfile.mkdtemp(prefix="run-")
     manifest = token_files.write_token_files(docs, folder)
