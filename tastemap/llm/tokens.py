@@ -59,14 +59,18 @@ class Encoder:
     follows, so a text is cut there and the library encodes each different
     word once. Words in Latin letters are split here, as asking the library
     takes longer than all the rest; the others are split by the library.
-    Strings of special tokens count as ordinary text.
+    Strings of added tokens, such as an end mark, count as ordinary text. With
+    ``added_tokens`` they get their own id, as the library does by default; it
+    then encodes the rare texts that hold one.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, added_tokens: bool = False):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        added = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added)) if added and added_tokens else None
+        self._whole = tokenizer.encode
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
         self._pieces = _Known(lambda piece: self._ids(_as_bytes(piece)))
@@ -84,6 +88,8 @@ class Encoder:
         """The ids of a whole text; no ids for an empty or missing one."""
         if not text:
             return b""
+        if self._added and self._added.search(text):
+            return array("I", self._whole(text, add_special_tokens=False).ids).tobytes()
         words = _WORD_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
         first = self._word(words[0]) if words[0] else b""
         return b"".join([first, *map(self._after_space.__getitem__, words[1:])])
@@ -92,4 +98,4 @@ class Encoder:
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
     """One encoder per Python worker, so that later tasks find known words."""
-    return Encoder(path)
+    return Encoder(path, added_tokens=True)

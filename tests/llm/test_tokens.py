@@ -7,7 +7,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tastemap.llm.tokens import Encoder, tokenizer_file
+from tastemap.llm.tokens import Encoder, shared_encoder, tokenizer_file
 
 
 def test_encoder_equals_library():
@@ -22,3 +22,10 @@ def test_encoder_equals_library():
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text)
     assert encoder.encode(None) == encoder.encode("") == b""
+
+
+def test_added_tokens_get_their_own_id():
+    library, encoder = Tokenizer.from_file(tokenizer_file()), shared_encoder(tokenizer_file())
+    for text in ["a<|endoftext|>b", "<|endoftext|>", "x <|endoftext|> <|endoftext|>\n y", "a <| b"]:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, repr(text)
