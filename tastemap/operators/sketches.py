@@ -19,7 +19,8 @@ from tastemap.operators import stats
 
 HLL_LG_K = 14
 TOP_K_TRACKED = 10000
-SAMPLE_ROWS = 100_000
+#: Rows of the price sample; inputs above this size get larger samples.
+SAMPLE_ROWS = 400_000
 
 
 def approx_dataset_summary(prepared: DataFrame) -> DataFrame:
@@ -51,9 +52,14 @@ def approx_most_active_users(prepared: DataFrame, n: int = 10) -> DataFrame:
 
 
 def sample_fraction(rows: int, target: int = SAMPLE_ROWS) -> float:
-    """Bernoulli fraction giving at least ``target`` rows with high probability."""
+    """Bernoulli fraction giving at least ``target`` rows with high probability.
+
+    The kernel's bandwidth shrinks with rows ** -0.2, so the target grows with
+    rows ** 0.2; that keeps the sampling error the same for inputs of any size.
+    """
     if rows <= target:
         return 1.0
+    target = math.ceil(target * (rows / target) ** 0.2)
     margin = 6 * math.sqrt(target)
     return min(1.0, (target + margin) / rows)
 
