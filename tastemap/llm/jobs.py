@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.llm import (
-    duplicates, language, licenses, mixing, packing, quality, search, sharding, token_files, urls,
+    duplicates, language, lexical, licenses, mixing, packing, quality, search, sharding,
+    token_files, urls,
 )
 from tastemap.session import scratch_path
 from tastemap.sources.tables import read_table
@@ -62,3 +63,9 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return search.nearest_embeddings(read_table(spark, source_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its words."""
+    docs = read_table(spark, source_dir, "documents")
+    return lexical.rank_documents(docs, read_table(spark, source_dir, "benchmark"))
