@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.llm import (
-    duplicates, language, lexical, licenses, mixing, packing, quality, search, sharding,
-    token_files, urls,
+    classifier, duplicates, language, lexical, licenses, mixing, packing, quality, search,
+    sharding, token_files, urls,
 )
 from tastemap.session import scratch_path
 from tastemap.sources.tables import read_table
@@ -69,3 +69,9 @@ def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by its words."""
     docs = read_table(spark, source_dir, "documents")
     return lexical.rank_documents(docs, read_table(spark, source_dir, "benchmark"))
+
+
+def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's chance to be of good quality, by learned rules."""
+    docs = read_table(spark, source_dir, "documents")
+    return classifier.score_documents(docs, read_table(spark, source_dir, "labels"))
