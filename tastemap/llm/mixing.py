@@ -124,8 +124,13 @@ def in_mixed_order(
 ) -> DataFrame:
     """The same documents, sorted so that any stretch of them holds the target mix.
 
-    ``position`` names a column to add that keeps the order for later steps.
+    ``position`` names a column that keeps the order for later steps; one of that
+    name that the documents have is replaced. An empty table stays empty.
     """
-    mixed = mix_sources(docs, _size(), ["doc_id", "n_chars"], weights)
-    kept = [F.col("_slot").alias(position)] if position else []
-    return mixed.orderBy("_slot", "doc_id").select(*docs.columns, *kept)
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"), "doc_id", "source", _size().cast("long").alias("size"))
+    mixed = mix_sources(rows, F.col("size"), ["doc_id", "size"], weights).orderBy("_slot", "doc_id")
+    if position is None:
+        return mixed.select("doc.*")
+    others = [F.col("doc")[name].alias(name) for name in docs.columns if name != position]
+    return mixed.select(*others, F.col("_slot").alias(position))

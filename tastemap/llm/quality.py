@@ -17,10 +17,12 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.session import materialize
+from tastemap.session import materialize, written
 
 MAX_LOSS = 0.02
 RISK = 0.05
+#: Cut-offs of so many strata at most are sent to all executors.
+SENT_STRATA = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Measures of a text and their cut-offs from strict to lax. A document is
@@ -184,12 +186,19 @@ def kept(m: Column, cutoffs: Column) -> Column:
     return ~base_failed(m) & ~over
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(F.col("lang"), F.lit("")).alias("stratum"),
-        measures(F.col("text")).alias("m"),
-    )
+def _stratum() -> Column:
+    return F.coalesce(F.col("lang"), F.lit("")).alias("stratum")
+
+
+def _with_cutoffs(rows: DataFrame, measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` with ``stratum`` and the ``cutoffs`` learned from ``measured``.
+
+    A stratum may hold most rows, so they aren't dealt out by it as long as the
+    cut-offs are few.
+    """
+    cutoffs = materialize(safe_cutoffs(measured, labels))
+    few = cutoffs.count() <= SENT_STRATA
+    return rows.join(F.broadcast(cutoffs) if few else cutoffs, "stratum", "left")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -198,10 +207,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Documents of a stratum without labels face only the base rules. Every row,
     repeated ones included, gives one row; an empty table gives none.
     """
-    measured = materialize(_measured(docs))
-    cutoffs = safe_cutoffs(measured, labels)
     m = F.col("m")
-    return measured.join(cutoffs, "stratum", "left").select(
+    measured = materialize(docs.select(
+        F.col("doc_id").cast("long"), _stratum(), measures(F.col("text")).alias("m")))
+    return _with_cutoffs(measured, measured, labels).select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
         "m.n_repeat_words", base_failed(m).alias("base_failed"),
         kept(m, F.col("cutoffs")).alias("kept"),
@@ -209,15 +218,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns.
+    """The documents that pass, with all their columns, whatever their names.
 
-    Texts are measured again instead of being shuffled to join the verdicts.
+    Texts are measured once, written beside their counts and never shuffled.
     """
-    cutoffs = materialize(safe_cutoffs(materialize(_measured(docs)), labels))
-    stratum = F.coalesce(F.col("lang"), F.lit(""))
-    return (
-        docs.withColumn("_stratum", stratum)
-        .join(cutoffs.withColumnRenamed("stratum", "_stratum"), "_stratum", "left")
-        .filter(kept(measures(F.col("text")), F.col("cutoffs")))
-        .select(*docs.columns)
-    )
+    rows = written(docs.select(
+        F.struct(*docs.columns).alias("doc"), _stratum(),
+        measures(F.col("text")).alias("m")), "measured")
+    measured = rows.select(F.col("doc.doc_id").cast("long").alias("doc_id"), "stratum", "m")
+    found = _with_cutoffs(rows, measured, labels)
+    return found.filter(kept(F.col("m"), F.col("cutoffs"))).select("doc.*")
