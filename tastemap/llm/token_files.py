@@ -1,7 +1,8 @@
 """Token ids in raw binary shards with keyed access in constant time.
 
 A shard is two files. ``*.ids`` holds the ids of its documents back to back,
-little-endian unsigned 32-bit, each document closed by the end id. ``*.index``
+little-endian unsigned, each document closed by the end id. They take 16 bits
+where the vocabulary allows, else 32, and are always given out with 32. ``*.index``
 maps document keys to their place by a minimal perfect hash: as many slots as
 keys, found with a few probes and without storing a tree or searching. A slot
 keeps a fingerprint of its key, so that an unknown key is noticed, and the
@@ -92,6 +93,7 @@ class TokenShard:
             data["widths"]) else []
         self.index = KeyIndex(levels, data["prints"], data["rows"])
         self.keys, self.known, self.limits = data["keys"], data["known"], data["limits"]
+        self.type = np.dtype(str(data["type"]))
 
     def rows(self) -> np.ndarray:
         """Row number of every stored document, by its key where it has a key of its own."""
@@ -107,8 +109,12 @@ class TokenShard:
         if row < 0:
             return None
         with self.files.open_input_file(self.path + ".ids") as file:
-            file.seek(4 * int(self.limits[row]))
-            return np.frombuffer(file.read(4 * int(self.limits[row + 1] - self.limits[row])), "<u4")
+            return self.read(file, int(self.limits[row]), int(self.limits[row + 1]))
+
+    def read(self, file, start: int, end: int) -> np.ndarray:
+        """The shard's ids from ``start`` up to ``end``."""
+        file.seek(self.type.itemsize * start)
+        return np.frombuffer(file.read(self.type.itemsize * (end - start)), self.type).astype("<u4")
 
 
 def write_token_files(
@@ -129,15 +135,16 @@ def write_token_files(
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex[:8]}"
         encoder, keys, known, sizes = shared_encoder(path), [], [], []
+        width = "<u2" if max(encoder.size, end_id + 1) <= 1 << 16 else "<u4"
         files.create_dir(base, recursive=True)
         with files.open_output_stream(f"{base}/{name}.ids") as out:
             for batch in batches:
                 known.append(batch["doc_id"].notna().to_numpy())
                 keys.append(batch["doc_id"].fillna(0).to_numpy(np.int64))
                 for text in batch["text"]:
-                    ids = encoder.encode(text) + end
-                    sizes.append(len(ids) // 4)
-                    out.write(ids)
+                    ids = np.frombuffer(encoder.encode(text) + end, "<u4")
+                    sizes.append(len(ids))
+                    out.write(ids.astype(width).tobytes())
         if not sizes:
             files.delete_file(f"{base}/{name}.ids")
             return
@@ -147,7 +154,7 @@ def write_token_files(
         index = KeyIndex.build(keys[rows[first]], rows[first])
         buffer = io.BytesIO()
         np.savez(
-            buffer, keys=keys, known=known, limits=np.concatenate([[0], np.cumsum(sizes)]),
+            buffer, keys=keys, known=known, type=np.array(width), limits=np.concatenate([[0], np.cumsum(sizes)]),
             prints=index.prints, rows=index.rows,
             bits=np.concatenate([*index.levels, np.zeros(0, bool)]),
             widths=np.array([len(x) for x in index.levels], np.int64))
@@ -174,8 +181,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 with shard.files.open_input_file(shard.path + ".ids") as file:
                     crcs = []
                     for start, end in zip(starts.tolist(), ends.tolist()):
-                        file.seek(4 * start)
-                        crcs.append(zlib.crc32(file.read(4 * (end - start))))
+                        crcs.append(zlib.crc32(shard.read(file, start, end).tobytes()))
                 yield pd.DataFrame({
                     "doc_id": pd.array(shard.keys, "Int64").copy() if shard.known.all()
                     else pd.Series(shard.keys, dtype="Int64").where(shard.known),

@@ -70,6 +70,8 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         added = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(added)) if added and added_tokens else None
+        #: Ids lie below this number.
+        self.size = 1 + max(tokenizer.get_vocab(with_added_tokens=True).values())
         self._whole = tokenizer.encode
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
