@@ -4,8 +4,9 @@ A text is its sequence of five-word shingles, repeated ones told apart by their
 occurrence number. A sketch keeps the smallest shingles under one hash function
 in their order in the text, so that it reacts to moved text as well as to
 changed words. Texts with a common sketch are candidates. An alignment of the shingles
-of both, each at its first place, confirms them: the matched share must reach
-the threshold.
+of both, each at its first place, confirms them: the words in matched shingles must
+make up the threshold's share of the longer text. A changed word thus counts once,
+though it spoils five shingles.
 Exact copies are one text from the start. Linked texts form a group.
 """
 
@@ -25,11 +26,13 @@ from tastemap.session import materialize, written
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Texts at the threshold share none of so many sketches of ``KEPT`` shingles
-#: each with probability (1 - 0.8 ** 4) ** 24, about 3 in a million; texts that
-#: share a fifth of their shingles meet with a probability of 4 %.
+#: Texts whose common shingles are a smaller share of all are not compared. Evenly
+#: spread changes of a tenth of the words leave 0.4.
+SHARED = 0.35
+#: Texts that share 0.4 of their shingles have one of so many sketches of ``KEPT``
+#: shingles in common with a probability of 80 %, those that share 0.6 with 99.7 %.
 SKETCHES = 24
-KEPT = 4
+KEPT = 3
 #: Texts of a bucket that are compared at once.
 BLOCK = 1024
 
@@ -63,28 +66,44 @@ def order_sketches(values: np.ndarray, limits: np.ndarray, sketches: int) -> np.
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
-    """Matched share of two sequences of distinct shingles in their best alignment.
+    """Share of the longer text's words that lie in shingles of the best alignment.
 
-    Only matches inside the band that the threshold leaves open are used. As a
-    shingle occurs once in a sequence, the alignment is a longest increasing run.
+    ``a`` and ``b`` are sequences of distinct shingles. Only matches inside the band
+    that the threshold leaves open are used. As a shingle occurs once in a
+    sequence, the alignment is a longest increasing run.
     """
     if not len(a) or not len(b):
         return 0.0
-    band = (1 - threshold) / (1 + threshold) * (len(a) + len(b))
+    words = max(len(a), len(b)) + WORDS - 1
     _, at, to = np.intersect1d(a, b, return_indices=True)
-    near = np.abs(at - to) <= band + 1e-6
-    to = to[near][np.argsort(at[near])]
-    if len(to) * (1 + threshold) < threshold * (len(a) + len(b)) - 1e-6:
+    near = np.abs(at - to) <= (1 - threshold) * words + 1e-6
+    order = np.argsort(at[near])
+    at, to = at[near][order], to[near][order]
+    if not (np.diff(to) > 0).all():
+        run = _longest_run(to.tolist())
+        at, to = at[run], to[run]
+    if not _enough(len(to), len(a) + len(b)):
         return 0.0
-    if (np.diff(to) > 0).all():
-        matched = len(to)
-    else:
-        ends: list[int] = []
-        for x in to.tolist():
-            place = bisect_left(ends, x)
-            ends[place : place + 1] = [x]
-        matched = len(ends)
-    return matched / (len(a) + len(b) - matched)
+    return (WORDS + np.minimum(np.minimum(np.diff(at), np.diff(to)), WORDS).sum()) / words
+
+
+def _enough(shared, sizes):
+    """Whether texts of so many shingles together share enough of them."""
+    return (shared > 0) & (shared * (1 + SHARED) >= SHARED * sizes - 0.01)
+
+
+def _longest_run(values: list[int]) -> list[int]:
+    """Places of a longest increasing subsequence."""
+    ends, places, before = [], [], []
+    for i, value in enumerate(values):
+        at = bisect_left(ends, value)
+        ends[at : at + 1], places[at : at + 1] = [value], [i]
+        before.append(places[at - 1] if at else -1)
+    run, i = [], places[-1]
+    while i >= 0:
+        run.append(i)
+        i = before[i]
+    return run[::-1]
 
 
 def _sketch_texts(texts: DataFrame) -> DataFrame:
@@ -157,12 +176,12 @@ def _shared(values: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return out
 
 
-def _rarest(values: np.ndarray, owner: np.ndarray, threshold: float) -> np.ndarray:
-    """Places of each text's rarest shingles, so many that similar texts share one."""
+def _rarest(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Places of each text's rarest shingles, so many that texts that share enough share one."""
     _, column, counts = np.unique(values, return_inverse=True, return_counts=True)
     order, sizes = np.lexsort((column, counts[column], owner)), np.bincount(owner)
     rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-    return order[rank <= (sizes - np.ceil(threshold * sizes - 1e-6))[owner]]
+    return order[rank <= (sizes - np.ceil(SHARED * sizes - 1e-6))[owner]]
 
 
 def similar_pairs(
@@ -174,15 +193,17 @@ def similar_pairs(
     so cost next to nothing.
     """
     sizes = np.array([len(x) for x in seqs])
+    words = sizes + WORDS - 1
+    allowed = allowed & (np.minimum.outer(words, words) >= threshold * np.maximum.outer(words, words))
     values, owner = np.concatenate(seqs), np.repeat(np.arange(len(seqs)), sizes)
-    rare = _rarest(values, owner, threshold)
+    rare = _rarest(values, owner)
     alike = allowed & (_shared(values[rare], owner[rare], len(seqs)) > 0)
     some = np.flatnonzero(alike.any(axis=0) | alike.any(axis=1))
     if not len(some):
         return []
     values, sizes = np.concatenate([seqs[x] for x in some]), sizes[some]
     shared = _shared(values, np.repeat(np.arange(len(some)), sizes), len(some))
-    enough = shared * (1 + threshold) >= threshold * np.add.outer(sizes, sizes) - 0.01
+    enough = _enough(shared, np.add.outer(sizes, sizes))
     return [(x, y) for x, y in some[np.argwhere(enough & alike[np.ix_(some, some)])].tolist()
             if aligned_similarity(seqs[x], seqs[y], threshold) >= threshold]
 
@@ -288,8 +309,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFram
 
     The one with the smallest doc_id stays. Of equal rows the first one read does.
     """
-    text_id, row = _text_id(F.col("text")), F.xxhash64(*docs.columns)
-    keyed = materialize(docs.select("doc_id", row.alias("_row"), text_id.alias("text_id")))
+    # Rows with the same id and text are one row; a checksum of both names it.
+    own = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    row = _text_id(F.concat_ws(":", own, F.md5(F.col("text").cast("binary"))))
+    keyed = materialize(docs.select(
+        "doc_id", row.alias("_row"), _text_id(F.col("text")).alias("text_id")))
     keyed = keyed.filter("text_id is not null")
     groups = text_groups(docs, threshold)
     chosen = (
@@ -299,11 +323,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFram
     )
     repeated = keyed.groupBy("_row").count().filter("count > 1").select("_row")
     single = chosen.select("_first._row").join(repeated, "_row", "left_anti")
-    texts = docs.withColumn("_row", row)
-    rows = texts.filter(F.col("text").isNull()).unionByName(
-        texts.filter(F.col("text").isNotNull()).join(single, "_row", "left_semi"))
+    texts = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("_row"))
+    rows = texts.filter(F.col("doc.text").isNull()).unionByName(
+        texts.filter(F.col("doc.text").isNotNull()).join(single, "_row", "left_semi"))
     copies = (
         texts.join(chosen.select("_first._row").join(repeated, "_row"), "_row", "left_semi")
         .dropDuplicates(["_row"])
     )
-    return rows.unionByName(copies).select(*docs.columns)
+    return rows.unionByName(copies).select("doc.*")
