@@ -11,15 +11,23 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The sample: so many documents per language, and so many characters of each.
-SAMPLE_DOCS = 64
+#: The sample per language: so many documents at most, so many characters of each
+#: and of all together.
+SAMPLE_DOCS = 256
 SAMPLE_CHARS = 400
+LANGUAGE_CHARS = 25_600
+#: Samples hold texts of so many characters if there are enough of them.
+LONG_TEXT = 100
+#: A shorter sample makes phrases as costly as one of so many characters, or it
+#: would win texts in languages that it doesn't know.
+LEAST_WEIGHED = 1000
 #: Characters of all samples together; many languages get shorter ones.
 ALL_CHARS = 1_000_000
 #: Texts are parsed in parallel stretches of so many characters.
@@ -92,6 +100,20 @@ def packed_moves(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, .
     return owner, target, restart
 
 
+@lru_cache
+def _lower_case() -> np.ndarray:
+    """The lower-case letter of every letter; 0 for other characters.
+
+    0x110000 stands for letters whose lower case is more than one character.
+    """
+    out = np.zeros(0x110000, np.int32)
+    for point in range(0x110000):
+        char = chr(point)
+        if char.isalpha():
+            out[point] = ord(char.lower()) if len(char.lower()) == 1 else 0x110000
+    return out
+
+
 class LanguageModel:
     """Automata of all languages as tables over a common alphabet."""
 
@@ -108,16 +130,15 @@ class LanguageModel:
             text = samples[name][:limit]
             moves = suffix_automaton(self._read(text, codes).tolist())
             self.tables.append(packed_moves(moves, self.width))
-            self.weights.append(math.log2(len(text) + 2))
+            self.weights.append(math.log2(max(len(text), LEAST_WEIGHED) + 2))
 
     def _codes(self) -> np.ndarray:
         """Code of every character."""
-        codes = np.zeros(0x110000, np.int32)
-        for point in range(0x110000):
-            char = chr(point)
-            if char.isalpha():
-                codes[point] = self.letters.get(char.lower(), self.width - 1)
-        return codes
+        codes = np.full(0x110001, self.width - 1, np.int32)
+        codes[0] = 0
+        for char, code in self.letters.items():
+            codes[ord(char)] = code
+        return codes[_lower_case()]
 
     @staticmethod
     def _read(text: str, codes: np.ndarray) -> np.ndarray:
@@ -169,24 +190,32 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, docs: int, chars: int) -> DataFrame:
-    """The starts of up to ``docs`` texts of each language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text"))
+    """The starts of up to ``docs`` texts of each language, long ones first."""
+    order = Window.partitionBy("lang").orderBy("short", "hash", "size")
     return (
-        labelled.filter(F.col("lang").isNotNull() & (F.length("text") >= 100))
-        .select("lang", "text")
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= docs)
-        .select("lang", F.substring("text", 1, chars).alias("text"))
+        labelled.filter("lang is not null and text <> ''")
+        .select("lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("text").alias("hash"),
+                F.length("text").alias("size"), (F.length("text") < LONG_TEXT).alias("short"))
+        .withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= docs)
+        .select("lang", "text", "rank")
     )
 
 
-def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Fit on a bounded sample of rows with ``text`` and non-null ``lang``."""
-    rows = _sample(labelled, SAMPLE_DOCS, SAMPLE_CHARS).collect()
+def learn_languages(labelled: DataFrame, least: int = 1) -> LanguageModel:
+    """Fit on a bounded sample of rows with ``text`` and non-null ``lang``.
+
+    Languages with fewer than ``least`` characters in the sample aren't learned.
+    """
+    before = Window.partitionBy("lang").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))
+    rows = (_sample(labelled, SAMPLE_DOCS, SAMPLE_CHARS).withColumn("held", held)
+            .filter(F.col("held") < LANGUAGE_CHARS).collect())
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows):
+    for row in sorted(rows, key=lambda row: (row["lang"], row["rank"])):
         samples.setdefault(row["lang"], []).append(row["text"])
-    return LanguageModel({name: "\n".join(texts) for name, texts in samples.items()})
+    joined = {name: "\n".join(texts) for name, texts in samples.items()}
+    return LanguageModel({name: text for name, text in joined.items() if len(text) >= least})
 
 
 def learn_usual_costs(model: LanguageModel, labelled: DataFrame) -> None:
@@ -256,7 +285,7 @@ def keep_known_languages(docs: DataFrame, languages: list[str] | None = None) ->
     stay: all without any, else those labelled with a language without a sample.
     """
     outside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    model = learn_languages(docs.filter(~outside))
+    model = learn_languages(docs.filter(~outside), least=LONG_TEXT)
     if not model.languages:
         return docs
     learn_usual_costs(model, docs.filter(outside))
@@ -265,5 +294,6 @@ def keep_known_languages(docs: DataFrame, languages: list[str] | None = None) ->
         unlearned = unlearned & F.col("lang").isin(languages)
     wanted = model.languages if languages is None else languages
     predict = _predictor(docs.sparkSession, model)
-    found = docs.withColumn("_p", predict("text"))
-    return found.filter(F.col("_p.lang_pred").isin(wanted) | unlearned).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("doc"), unlearned.alias("unlearned"),
+                        predict("text").alias("found"))
+    return found.filter(F.col("found.lang_pred").isin(wanted) | F.col("unlearned")).select("doc.*")

@@ -171,6 +171,38 @@ def test_languages_with_many_letters_are_told_apart():
     assert cost.argmin(axis=1).tolist() == [0, 1, 2]
 
 
+def test_short_texts_teach_languages(spark):
+    # Made-up texts of about 20 characters in two languages.
+    rows = [(i, _text(i, 4, "abcdef" if i % 2 else "defghi")[:20], "x" if i % 2 else "y")
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs).collect()
+    assert {r.lang_pred for r in found} == {"x", "y"}
+    held = [r for r in found if r.held_out]
+    assert sum(r.lang_pred == rows[r.doc_id][2] for r in held) >= 0.9 * len(held) > 50
+
+
+def test_phrases_equal_a_plain_parse():
+    samples = {"x": _text(1, 300, "abcdé"), "y": _text(2, 300, "cdefg") * 2}
+    texts = [_text(3, 40, "abcdefgh"), "A b-C, dé!", "", "12", _text(4, 130, "abcdé")]
+    model = language.LanguageModel(samples)
+    cost, _ = model.parse(texts, model._codes())
+
+    def plain(text):
+        return re.sub(r"[^a-zé]+", " ", text.lower())
+
+    for text, costs in zip(texts[:2] + texts[4:], cost[[0, 1, 4]]):
+        rest = plain(text)
+        for name, got in zip(model.languages, costs):
+            known, phrase, phrases = plain(samples[name]), "", 1
+            for char in rest:
+                if phrase + char not in known:
+                    phrase, phrases = "", phrases + 1
+                phrase += char if char in known else ""
+            assert abs(got - phrases * np.log2(max(1000, len(samples[name])) + 2) / len(rest)) < 1e-9
+    assert cost[2:4].tolist() == [[0, 0]] * 2
+
+
 def test_packed_moves_equal_the_automaton():
     pick = random.Random(4)
     moves = language.suffix_automaton([pick.randrange(1, 300) for _ in range(2000)])
@@ -230,6 +262,21 @@ def test_near_copies_are_grouped(docs, none):
     assert duplicates.duplicate_groups(none).count() == 0
 
 
+def test_edited_copies_are_found(spark):
+    # Made-up texts; of each copy every 16th word is changed.
+    rows = []
+    for i in range(60):
+        words = _text(i, 200).split()
+        rows += [(i, " ".join(words))]
+        rows += [(100 + i, " ".join("new" if n % 16 == i % 16 else w for n, w in enumerate(words)))]
+        # A passage of half the words doesn't make a copy.
+        rows += [(200 + i, " ".join(words[:100] + _text(300 + i, 100).split()))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in duplicates.duplicate_groups(table).collect()}
+    assert sum(group[100 + i] == i for i in range(60)) >= 57
+    assert all(group[200 + i] == 200 + i for i in range(60))
+
+
 def test_similar_pairs_equal_brute_force():
     rng = np.random.default_rng(5)
     passage = rng.integers(0, 1 << 32, 60, np.uint32)
@@ -288,7 +335,9 @@ def test_token_files_round_trip(spark, docs, none):
     manifest = token_files.write_token_files(docs, folder)
     rows = token_files.read_token_files(manifest).toPandas().sort_values("start")
     want = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
-    assert rows["n_tokens"].tolist() == [len(_ids(r.text)) for r in want]
+    sizes = [len(_ids(r.text)) for r in want]
+    assert rows["n_tokens"].tolist() == sizes
+    assert rows["start"].tolist() == [sum(sizes[:i]) for i in range(len(sizes))]
     assert rows["ids_crc32"].tolist() == [
         zlib.crc32(np.array(_ids(r.text), "<u4").tobytes()) for r in want]
     shards = [token_files.TokenShard(r.path) for r in manifest.collect()]
