@@ -90,45 +90,6 @@ def with_zero_fill(scored: DataFrame, queries: DataFrame, stats: DataFrame, n: i
     return scored.unionByName(zeros.withColumn("cosine", F.lit(0.0)))
 
 
-def approx_candidates(queries: DataFrame, vectors: DataFrame, missed: float) -> DataFrame:
-    """Candidates of ``queries``: every partner with a cosine above ``missed``, and others.
-
-    A product looks for partners only through its heaviest terms: as many as
-    leave the rest of its unit vector no longer than ``missed``. A partner
-    that has none of them can't be more similar than that. Common terms weigh
-    little, so most of their long postings are never joined.
-    """
-    heavier = Window.partitionBy("productId").orderBy(F.desc("weight"), "term").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    left = 1 - F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(heavier), F.lit(0.0))
-    asked = vectors.join(
-        queries.select(F.col("queryProductId").alias("productId")), "productId", "left_semi"
-    )
-    heads = asked.withColumn("_left", left).filter(F.col("_left") > missed * missed)
-    return (
-        heads.select(F.col("productId").alias("queryProductId"), "term")
-        .join(vectors.select("productId", "term"), "term")
-        .filter(F.col("queryProductId") != F.col("productId"))
-        .select("queryProductId", "productId")
-        .distinct()
-    )
-
-
-def pair_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Exact cosine of given (queryProductId, productId) pairs (0 if no shared term)."""
-    qv = pairs.join(
-        vectors.select(F.col("productId").alias("queryProductId"), "term", F.col("weight").alias("wq")),
-        "queryProductId",
-    )
-    dots = qv.join(vectors, ["productId", "term"]).groupBy("queryProductId", "productId").agg(
-        F.sum(F.col("wq") * F.col("weight")).alias("cosine")
-    )
-    return pairs.join(dots, ["queryProductId", "productId"], "left").select(
-        "queryProductId", "productId", F.coalesce("cosine", F.lit(0.0)).alias("cosine")
-    )
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the title vectors.
 

@@ -117,14 +117,23 @@ def recommend_for_all_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def als_recommend(cat: ReviewCatalog, requests: DataFrame, n: int = N_RECOMMENDATIONS) -> DataFrame:
+    """The factor model's n best unreviewed products per known user; none without a model."""
+    known = requests.join(cat.user_index().select("userId", "user_idx"), "userId")
+    model = cat.factor_model()
+    if model is None:
+        picks = known.select("userId", F.lit("").alias("productId"), F.lit(0.0).alias(SCORE),
+                             F.lit("als").alias("source")).limit(0)
+    else:
+        picks = als_picks(model, cat.interactions(), known, n)
+    picks = ranking.top_n_per_key(picks, "userId", SCORE, n)
+    return ranking.shape(ranking.attach_product_stats(picks, cat.product_stats()), "userId", SCORE)
+
+
 def als_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The factor model's five best unreviewed products per known requested user."""
     cat = catalog_for(spark, source_dir)
-    known = _requests(cat).join(cat.user_index().select("userId", "user_idx"), "userId")
-    model = FactorModel(cat.als_model(), cat.user_index(), cat.product_index())
-    picks = als_picks(model, cat.interactions(), known, N_RECOMMENDATIONS)
-    picks = ranking.top_n_per_key(picks, "userId", SCORE, N_RECOMMENDATIONS)
-    return ranking.shape(ranking.attach_product_stats(picks, cat.product_stats()), "userId", SCORE)
+    return als_recommend(cat, _requests(cat))
 
 
 def cold_start_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
