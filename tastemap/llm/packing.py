@@ -16,6 +16,7 @@ mean position of their pieces.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -189,7 +190,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: str | None = None) -> D
     """
     pieces = materialize(pieces)
     counts = pieces.groupBy("length").count().collect()  # one row per length at most
-    starts, each, first, at = [], [], [], []
+    starts, each, first, at = (array("q") for _ in range(4))
     taken = dict.fromkeys(range(capacity + 1), 0)
     sequence = 0
     plan = plan_sequences({r["length"]: r["count"] for r in counts}, capacity)
@@ -204,9 +205,12 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: str | None = None) -> D
             offset += copies * length
         sequence += times
     by_start = np.argsort(np.array(starts, np.int64))
-    starts, each, first, at = (np.array(x, np.int64)[by_start] for x in (starts, each, first, at))
+    # Bounded by the number of configurations; sent once instead of with every task.
+    slots = pieces.sparkSession.sparkContext.broadcast(
+        [np.array(x, np.int64)[by_start] for x in (starts, each, first, at)])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        starts, each, first, at = slots.value
         for batch in batches:
             length, rank = batch["length"].to_numpy(), batch.pop("_rank").to_numpy()
             key = (length << 48) + rank
