@@ -10,7 +10,7 @@ from functools import lru_cache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Entries that one worker remembers; words beyond it are encoded each time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _SPACE_RUN = re.compile(r" \s")
 _WORD_START = re.compile(r" (?=\S)")
