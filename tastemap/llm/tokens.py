@@ -10,7 +10,7 @@ from functools import lru_cache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Entries that one worker remembers; words beyond it are encoded each time.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 _SPACE_RUN = re.compile(r" \s")
 _WORD_START = re.compile(r" (?=\S)")
@@ -83,7 +83,13 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         if _LATIN.fullmatch(word):
-            return b"".join([self._pieces[p] for p in _PIECE.findall(word)])
+            pieces = _PIECE.findall(word)
+            if len(pieces) == 1:
+                return self._ids(_as_bytes(word))
+            # Its first piece is a word of its own, which other texts have after a space.
+            return b"".join([
+                self._after_space[p[1:]] if p[0] == " " and len(p) > 1 else self._pieces[p]
+                for p in pieces])
         return b"".join([self._ids(p) for p, _ in self._split(word)])
 
     def encode(self, text: str | None) -> bytes:
