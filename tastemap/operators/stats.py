@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators.cleaning import PREPARED_REVIEWS_SQL
@@ -56,18 +56,24 @@ def price_vs_rating(stats: DataFrame) -> DataFrame:
     return stats.select("productId", "price", "avg_score", "review_count")
 
 
-def monthly_ratings(prepared: DataFrame) -> DataFrame:
-    """Ratings per product and UTC month, with the product's mean to date.
+def review_month() -> Column:
+    """The UTC month (YYYY-MM) of a review's ``timestamp``, or 'undated'.
 
-    Times are Unix seconds (9 or 10 digits) or milliseconds (12 or 13); all
-    other reviews count as 'undated' and stay out of the mean to date.
+    Times are Unix seconds (9 or 10 digits) or milliseconds (12 or 13).
     """
     time = F.col("timestamp")
     seconds = F.when(time.rlike(r"^[0-9]{9,10}\z"), time.try_cast("long")).when(
         time.rlike(r"^[0-9]{12,13}\z"), F.floor(time.try_cast("long") / 1000))
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
-    month = F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
-    months = prepared.groupBy("productId", month.alias("month")).agg(
+    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
+
+
+def monthly_ratings(prepared: DataFrame) -> DataFrame:
+    """Ratings per product and UTC month, with the product's mean to date.
+
+    Undated reviews have a row of their own and stay out of the mean to date.
+    """
+    months = prepared.groupBy("productId", review_month().alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("score").alias("total"))
     # 'undated' sorts after every month. One row per month: a short window.
     to_date = Window.partitionBy("productId").orderBy("month").rowsBetween(

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import collaborative, ranking, stats
+from tastemap.operators import co_reviews, collaborative, ranking, stats
 from tastemap.plans.catalog import DumpCatalog, FactorModel, ReviewCatalog, catalog_for
-from tastemap.session import scratch_path
+from tastemap.session import scratch_path, written
 
 N_RECOMMENDATIONS = 5
 SCORE = "recommendation_score"
@@ -204,3 +204,23 @@ def correlation_recommendations_all_users(spark: SparkSession, source_dir: str)
     path = cat.path("correlation_recommendations_all_users")
     correlation_recommend(cat, cat.user_index().select("userId")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# users with similar ratings
+
+def recommend_from_similar_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What users with similar ratings liked, for the users in ``user_requests``.
+
+    Users without reviews, or without anybody alike, get the popular products.
+    """
+    cat, n = catalog_for(spark, source_dir), N_RECOMMENDATIONS
+    requests = _requests(cat)
+    scores = co_reviews.scores_from_similar_users(cat.prepared(), requests)
+    top = ranking.top_n_per_key(scores, "userId", "score", n, round_digits=9)
+    top = written(top.select("userId", "rank", "productId", F.col("score").alias(SCORE),
+                             F.lit("similar_users").alias("source")), "similar-users")
+    served = ranking.shape(ranking.attach_product_stats(top, cat.product_stats()), "userId", SCORE)
+    others = requests.join(top.select("userId"), "userId", "left_anti")
+    popular = ranking.popular_for(others, _leaderboard(cat, n), "userId", SCORE, n)
+    return served.unionByName(ranking.shape(popular, "userId", SCORE))

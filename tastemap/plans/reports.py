@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap.operators import sketches, stats
+from tastemap.operators import audience, fair_ratings, prices, sketches, stats
 from tastemap.plans.catalog import DumpCatalog, catalog_for
 from tastemap.session import scratch_path
 
@@ -65,6 +65,32 @@ def monthly_product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.monthly_ratings(catalog_for(spark, source_dir).prepared())
 
 
+def audience_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, users, new users and products per month, per year and in total."""
+    cat = catalog_for(spark, source_dir)
+    bitmaps = cat.derived("audience_bitmaps", lambda: audience.monthly_bitmaps(
+        cat.prepared(), cat.user_index(), cat.product_index()))
+    return audience.audience_by_period(bitmaps)
+
+
+def fair_product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ratings corrected for harsh or generous reviewers and for few reviews."""
+    cat = catalog_for(spark, source_dir)
+    ratings = cat.interactions().withColumn("score", F.col("confidence") * 5)
+    fair = fair_ratings.product_offsets(ratings).join(cat.product_index(), "product_idx")
+    return cat.product_stats().join(fair, "productId").select(
+        "productId", "title", "review_count", "avg_score", "fair_score")
+
+
+def repair_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean prices without misread ones; their reviews go to table ``misread_prices``."""
+    cat = catalog_for(spark, source_dir)
+    judged = cat.derived("judged_prices", lambda: prices.judged_prices(cat.prepared()))
+    kept = cat.classified_reviews().filter(F.col("outcome") == "kept")
+    cat.derived("misread_prices", lambda: prices.misread_reviews(kept, judged))
+    return prices.repaired_prices(judged)
+
+
 def _sections(prepared: DataFrame, product_stats: DataFrame) -> dict[str, DataFrame]:
     """Every section of the statistics page, from one prepared table."""
     return {

@@ -33,7 +33,16 @@ REVIEW_SCHEMA = (
     "row_seq bigint, productId string, title string, price string, userId string, "
     "helpfulness string, score string, timestamp string"
 )
-TABLES = ("product_stats", "user_activity", "rating_distribution", "outcomes")
+#: The pipeline's tables. Those but ``prepared`` are running totals with versions.
+SCHEMAS = {
+    "prepared": "row_seq bigint, productId string, title string, price double, userId string, "
+                "helpfulness string, score double, timestamp string",
+    "product_stats": "productId string, title string, first_row_seq bigint, price_sum double, "
+                     "review_count bigint, score_sum double",
+    "user_activity": "userId string, review_count bigint",
+    "rating_distribution": "score double, reviews bigint",
+    "outcomes": "outcome string, rows bigint",
+}
 
 
 @dataclass
@@ -45,25 +54,21 @@ class ReviewState:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
-        """Latest version of a running table (older than ``before`` if given)."""
+    def _table(self, spark: SparkSession, name: str, column: str, before: int | None) -> DataFrame:
+        """All partitions of a table, or those before one; no rows if none is written yet."""
         if not has_partitions(spark, self.path(name)):
-            return None
+            return spark.createDataFrame([], f"{SCHEMAS[name]}, {column} int")
         table = spark.read.parquet(self.path(name))
-        if before is not None:
-            table = table.filter(F.col("version") < before)
+        return table if before is None else table.filter(F.col(column) < before)
+
+    def read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame:
+        """Latest version of a running table (older than ``before`` if given)."""
+        table = self._table(spark, name, "version", before)
         newest = table.agg(F.max("version")).first()[0]
-        if newest is None:
-            return None
-        return table.filter(F.col("version") == newest).drop("version")
+        return table.filter(F.col("version") == F.lit(newest)).drop("version")
 
-    def prepared(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        if not has_partitions(spark, self.path("prepared")):
-            return None
-        table = spark.read.parquet(self.path("prepared"))
-        if before is not None:
-            table = table.filter(F.col("batch_id") < before)
-        return table.drop("batch_id")
+    def prepared(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return self._table(spark, "prepared", "batch_id", before).drop("batch_id")
 
 
 def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
@@ -77,9 +82,7 @@ def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
     )
 
 
-def _fold(previous: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    if previous is None:
-        return delta
+def _fold(previous: DataFrame, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
     both = previous.unionByName(delta)
     return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
@@ -87,15 +90,14 @@ def _fold(previous: DataFrame | None, delta: DataFrame, keys: list[str], sums: l
 def process_batch(spark: SparkSession, state: ReviewState, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of raw reviews to the pipeline's tables."""
     classified = cleaning.classify_reviews(batch)
-    earlier = state.prepared(spark, before=batch_id)
-    if earlier is not None:
-        seen = earlier.select("productId", "userId").withColumn("_seen", F.lit(True))
-        classified = classified.join(seen, ["productId", "userId"], "left").withColumn(
-            "outcome",
-            F.when((F.col("outcome") == "kept") & F.col("_seen"), F.lit("duplicate")).otherwise(
-                F.col("outcome")
-            ),
-        ).drop("_seen")
+    seen = state.prepared(spark, before=batch_id).select(
+        "productId", "userId", F.lit(True).alias("_seen"))
+    classified = classified.join(seen, ["productId", "userId"], "left").withColumn(
+        "outcome",
+        F.when((F.col("outcome") == "kept") & F.col("_seen"), F.lit("duplicate")).otherwise(
+            F.col("outcome")
+        ),
+    ).drop("_seen")
     staged = state.path(f"_staging/batch_id={batch_id}")
     classified.write.mode("overwrite").parquet(staged)
     classified = spark.read.parquet(staged)
@@ -116,19 +118,16 @@ def process_batch(spark: SparkSession, state: ReviewState, batch: DataFrame, bat
 
     ps_prev = prev("product_stats")
     ps_delta = incremental.stats_state(new)
-    if ps_prev is None:
-        ps = ps_delta
-    else:
-        touched = ps_delta.select("productId")
-        both = ps_prev.join(touched, "productId", "left_semi").unionByName(ps_delta)
-        merged = both.groupBy("productId").agg(
-            F.min_by("title", "first_row_seq").alias("title"),
-            F.min("first_row_seq").alias("first_row_seq"),
-            F.sum("price_sum").alias("price_sum"),
-            F.sum("review_count").alias("review_count"),
-            F.sum("score_sum").alias("score_sum"),
-        )
-        ps = ps_prev.join(touched, "productId", "left_anti").unionByName(merged)
+    touched = ps_delta.select("productId")
+    both = ps_prev.join(touched, "productId", "left_semi").unionByName(ps_delta)
+    merged = both.groupBy("productId").agg(
+        F.min_by("title", "first_row_seq").alias("title"),
+        F.min("first_row_seq").alias("first_row_seq"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("review_count").alias("review_count"),
+        F.sum("score_sum").alias("score_sum"),
+    )
+    ps = ps_prev.join(touched, "productId", "left_anti").unionByName(merged)
     ua = _fold(prev("user_activity"), stats.user_activity(new), ["userId"], ["review_count"])
     rd = _fold(prev("rating_distribution"), stats.rating_distribution(new), ["score"], ["reviews"])
     oc = _fold(prev("outcomes"), cleaning.outcome_counts(classified), ["outcome"], ["rows"])
