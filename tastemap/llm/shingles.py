@@ -10,7 +10,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are hashed together up to so many bytes; a longer text goes alone.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 19
 
 #: Bytes of words without case and punctuation; all others separate words.
 PLAIN = bytes(
