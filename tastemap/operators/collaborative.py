@@ -5,11 +5,8 @@
 * ``train_als``: MLlib's blocked implicit-feedback ALS (Hu, Koren and
   Volinsky 2008), with regularisation scaled by each user's and product's
   interaction count (Zhou et al. 2008) and weight 1 + alpha * confidence.
-* ``als_top_unseen``: the n best products a user has not reviewed. MLlib's
-  top-k does not skip reviewed products, so each user is over-fetched by its
-  history size. Users are grouped into bands of similar history size (powers
-  of two) and each band is served with its own k, so one heavy reviewer never
-  inflates the fetch for everybody else.
+* ``als_top_unseen``: the n best products a user has not reviewed, found
+  exactly without scoring products whose factors are too short to matter.
 * ``correlation_scores``: the fallback score -- the Pearson correlation,
   paired by position in file order, of a product's ratings with the user's
   ratings, defined only for products with as many ratings as the user. It is
@@ -28,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.cleaning import PREPARED_REVIEWS_SQL
 from tastemap.operators.ids import dense_index, position_in_group
+from tastemap.operators.retrieval import best_unseen
 from tastemap.session import materialize
 
 ALS_RANK = 50
@@ -90,48 +88,28 @@ def factor_table(model: ALSModel) -> DataFrame:
     )
 
 
-def history_bands(history: DataFrame) -> DataFrame:
-    """(user_idx, band): band b holds users with 2^(b-1) <= history < 2^b."""
-    return history.select(
-        "user_idx", F.ceil(F.log2(F.col("m") + 1)).cast("int").alias("band")
-    )
-
-
 def als_top_unseen(
     model: ALSModel,
     requested: DataFrame,
     inter: DataFrame,
     n: int,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """(user_idx, product_idx, score): the n best unreviewed products per user.
 
     ``requested`` lists user_idx values; ``inter`` is the interaction table.
-    Ties are broken later by productId. Scores are x_u . y_i.
+    Scores are x_u . y_i. Ties go by productId if ``products`` (product_idx,
+    productId) is given, else by product_idx.
     """
-    history = inter.join(requested, "user_idx", "left_semi").groupBy("user_idx").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    bands = history_bands(history)
-    # At most 64 distinct bands exist (history sizes below 2^63).
-    band_values = sorted(r.band for r in bands.select("band").distinct().collect())
-    parts = []
-    for b in band_values:
-        users_b = bands.filter(F.col("band") == b).select("user_idx")
-        k = n + (1 << b) - 1
-        recs = model.recommendForUserSubset(users_b, k)
-        parts.append(
-            recs.select(
-                "user_idx",
-                F.explode("recommendations").alias("r"),
-            ).select("user_idx", F.col("r.product_idx").alias("product_idx"), F.col("r.rating").alias("score"))
-        )
-    if not parts:
-        return inter.sparkSession.createDataFrame([], "user_idx int, product_idx int, score double")
-    fetched = parts[0]
-    for p in parts[1:]:
-        fetched = fetched.unionByName(p)
-    unseen = fetched.join(inter.select("user_idx", "product_idx"), ["user_idx", "product_idx"], "left_anti")
-    return unseen.select("user_idx", "product_idx", F.col("score").cast("double").alias("score"))
+    users = model.userFactors.withColumnRenamed("id", "user_idx").join(
+        requested.distinct(), "user_idx", "left_semi")
+    items = model.itemFactors.withColumnRenamed("id", "product_idx")
+    if products is None:
+        items = items.withColumn("name", F.col("product_idx"))
+    else:
+        items = items.join(
+            products.select("product_idx", F.col("productId").alias("name")), "product_idx")
+    return best_unseen(users, items, inter.select("user_idx", "product_idx"), n)
 
 
 # ---------------------------------------------------------------------------

@@ -35,7 +35,7 @@ def als_picks(model: FactorModel, seen: DataFrame, known: DataFrame, n: int) ->
 
     ``seen`` holds the interactions whose products are left out.
     """
-    raw = collaborative.als_top_unseen(model.als, known.select("user_idx"), seen, n)
+    raw = collaborative.als_top_unseen(model.als, known.select("user_idx"), seen, n, model.products)
     picks = raw.join(model.products.select("product_idx", "productId"), "product_idx").join(
         known.select("user_idx", "userId"), "user_idx"
     )
