@@ -34,12 +34,8 @@ ALL_CHARS = 1_000_000
 STRETCH = 1024
 #: Characters that a task parses at once.
 AT_ONCE = 1 << 22
-#: Labelled texts per language, outside the sample, that show the usual cost of
-#: its phrases, and so many characters of each.
-OUTSIDE_DOCS = 256
-OUTSIDE_CHARS = 4096
 #: A text is in no known language if its cost is above this multiple of what 99 %
-#: of those texts stay below; short texts, whose cost varies more, may have more.
+#: of the labelled texts outside the samples stay below; short texts, whose cost varies more, may have more.
 CLEARLY_ABOVE = 1.2
 
 UNKNOWN = "und"
@@ -189,15 +185,15 @@ class LanguageModel:
         return cost / sizes[:, None], letters
 
 
-def _sample(labelled: DataFrame, docs: int, chars: int) -> DataFrame:
-    """The starts of up to ``docs`` texts of each language, long ones first."""
+def _sample(labelled: DataFrame) -> DataFrame:
+    """The starts of up to ``SAMPLE_DOCS`` texts of each language, long ones first."""
     order = Window.partitionBy("lang").orderBy("short", "hash", "size")
     return (
         labelled.filter("lang is not null and text <> ''")
-        .select("lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("text").alias("hash"),
+        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("hash"),
                 F.length("text").alias("size"), (F.length("text") < LONG_TEXT).alias("short"))
         .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= docs)
+        .filter(F.col("rank") <= SAMPLE_DOCS)
         .select("lang", "text", "rank")
     )
 
@@ -209,7 +205,7 @@ def learn_languages(labelled: DataFrame, least: int = 1) -> LanguageModel:
     """
     before = Window.partitionBy("lang").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     held = F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))
-    rows = (_sample(labelled, SAMPLE_DOCS, SAMPLE_CHARS).withColumn("held", held)
+    rows = (_sample(labelled).withColumn("held", held)
             .filter(F.col("held") < LANGUAGE_CHARS).collect())
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda row: (row["lang"], row["rank"])):
@@ -221,13 +217,16 @@ def learn_languages(labelled: DataFrame, least: int = 1) -> LanguageModel:
 def learn_usual_costs(model: LanguageModel, labelled: DataFrame) -> None:
     """Let the model reject texts that cost clearly more than ``labelled`` ones.
 
-    These must not be in the model's sample. A language that they lack rejects
-    nothing.
+    These must not be in the model's sample. All of them count, each with its whole
+    text. A language that they lack rejects nothing.
     """
     predict = _predictor(labelled.sparkSession, model)
     costs = (
-        _sample(labelled, OUTSIDE_DOCS, OUTSIDE_CHARS).select("lang", predict("text").alias("_p"))
-        .filter("lang = _p.lang_pred").groupBy("lang").agg(F.percentile("_p.cost", 0.99).alias("cost"))
+        labelled.filter("lang is not null and text <> ''").select("lang", predict("text").alias("_p"))
+        # Rounded costs have few values, however many texts there are.
+        .filter("lang = _p.lang_pred").groupBy("lang", F.round("_p.cost", 3).alias("cost"))
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("lang").agg(F.percentile("cost", 0.99, F.col("texts")).alias("cost"))
     )
     model.usual = {r["lang"]: r["cost"] for r in costs.collect()}
 

@@ -221,6 +221,18 @@ def test_packed_moves_equal_the_automaton():
     assert all(~restart[code] == numbers[state] for code, state in moves[0].items())
 
 
+def test_all_texts_outside_the_samples_set_the_usual_cost(spark):
+    # Made-up texts: many long ones that are easy to parse, fewer short ones that aren't.
+    known = _text(1, 300)
+    model = language.LanguageModel({"a": known, "b": _text(2, 300, "uvwxyz")})
+    texts = [known[i : i + 200] for i in range(300)] + [_text(i, 8) for i in range(100, 140)]
+    labelled = spark.createDataFrame([("a", x) for x in texts], "lang string, text string")
+    language.learn_usual_costs(model, labelled)
+    costs = model.parse(texts, model._codes())[0][:, 0]
+    assert abs(model.usual["a"] - np.percentile(costs, 99)) < 2e-3
+    assert model.usual["a"] > costs[:300].max()
+
+
 def test_only_known_languages_stay(spark):
     # Made-up languages: words of a few fixed syllables each; z has no labels.
     def speak(seed, syllables):
